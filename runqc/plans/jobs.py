@@ -435,3 +435,22 @@ def protocol_report_all(spark: SparkSession, root: str) -> DataFrame:
 
     out = scratch_path(spark, "protocol-report")
     return reports.protocol_report_all(_wh(spark, root), out)
+
+
+# -- learned views ----------------------------------------------------------------------------
+def yield_prediction(spark: SparkSession, root: str) -> DataFrame:
+    from runqc.operators import models
+
+    return models.yield_prediction(_wh(spark, root))
+
+
+def run_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from runqc.operators import models
+
+    return models.run_clusters(_wh(spark, root))
+
+
+def run_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    from runqc.operators import models
+
+    return models.run_anomaly_scores(_wh(spark, root))
