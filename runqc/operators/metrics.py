@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runqc.functions import metric_column_name, metric_label, numeric_value
 from runqc.schema import PLATFORM_IDS
-from runqc.warehouse import Warehouse, broadcast_if_small
+from runqc.warehouse import Warehouse
 from runqc.operators.views import protocol_runs
 
 METRIC_LABELS_SQL = """
@@ -86,6 +86,16 @@ def metric_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     )
 
 
+def _label_dimension(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
+    """metric_id -> label, platform and unit, from the size-checked definitions dimension."""
+    return wh.dim("qc_metric_definitions").select(
+        "metric_id",
+        metric_label("metric_name", "metric_id", mapping).alias("_label"),
+        F.col("platform_id").alias("metric_platform_id"),
+        "unit",
+    )
+
+
 def labelled_metrics(wh: Warehouse, metrics: DataFrame | None = None, mapping: dict | None = None) -> DataFrame:
     """Metric rows with ``metric_label``, ``metric_platform_id`` and ``unit``.
 
@@ -93,22 +103,45 @@ def labelled_metrics(wh: Warehouse, metrics: DataFrame | None = None, mapping: d
     with NaN read as missing; ``value_number`` is kept as stored.
     """
     metrics = wh.table("sequencing_qc_metrics") if metrics is None else metrics
-    labels = broadcast_if_small(
-        metric_labels(wh, mapping).select(
-            "metric_id",
-            F.col("metric_label").alias("_label"),
-            F.col("platform_id").alias("metric_platform_id"),
-            "unit",
-        )
-    )
     return (
-        metrics.join(labels, "metric_id", "left")
+        metrics.join(_label_dimension(wh, mapping), "metric_id", "left")
         .withColumn("metric_label", F.coalesce("_label", "metric_id"))
         .withColumn("value", numeric_value("value_number"))
         .drop("_label")
     )
 
 
+def metric_ids(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
+    """Every metric id found among stored rows, with its label, platform and whether it has a value.
+
+    One scan of the metric id and value columns, aggregated per id before
+    the shuffle, so the result is as small as the number of metric ids.
+    """
+    ids = (
+        wh.table("sequencing_qc_metrics")
+        .groupBy("metric_id")
+        .agg(F.max(numeric_value("value_number").isNotNull()).alias("has_value"))
+    )
+    return (
+        ids.join(_label_dimension(wh, mapping), "metric_id", "left")
+        .withColumn("metric_label", F.coalesce("_label", "metric_id"))
+        .drop("_label")
+    )
+
+
+def shared_labels(wh: Warehouse, key: str = "metric_label", mapping: dict | None = None) -> list[str]:
+    """Labels (or pivot column names) carried by two or more stored metric ids.
+
+    Only these need a per-(run, day) choice of the lowest metric id; the list
+    is as short as the number of metric ids and is all that reaches the driver.
+    """
+    ids = metric_ids(wh, mapping)
+    if key == "metric_column":
+        ids = ids.withColumn("metric_column", metric_column_name("metric_label"))
+    shared = ids.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    return [r[0] for r in shared.collect()]
+
+
 def metric_values(
     wh: Warehouse,
     metrics: DataFrame | None = None,
@@ -120,17 +153,25 @@ def metric_values(
     Missing and NaN values are skipped first, so a label shared by two metric
     ids falls back to the other id when the lower one is empty.  ``key`` may
     be ``metric_label`` or ``metric_column`` (the safe pivot column name).
+
+    Only rows of labels shared by several metric ids are aggregated; all
+    other rows already are one per (run, day, label) and stream through
+    without a shuffle.
     """
     rows = labelled_metrics(wh, metrics, mapping).where(F.col("value").isNotNull())
     if key == "metric_column":
         rows = rows.withColumn("metric_column", metric_column_name("metric_label"))
-    # Hash-partitioning on (run_id, day_id) also satisfies the grouping below
-    # and the (run_id, day_id) joins that follow, so the facts shuffle once.
-    return (
-        rows.repartition("run_id", "day_id")
+    shared = shared_labels(wh, key, mapping)
+    is_shared = F.col(key).isin(*shared) if shared else F.lit(False)
+    single = rows.where(~is_shared).select("run_id", "day_id", key, "value")
+    if not shared:
+        return single
+    collapsed = (
+        rows.where(is_shared)
         .groupBy("run_id", "day_id", key)
         .agg(F.min_by("value", "metric_id").alias("value"))
     )
+    return single.unionByName(collapsed)
 
 
 def metric_platform_lookup(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
@@ -139,34 +180,31 @@ def metric_platform_lookup(wh: Warehouse, mapping: dict | None = None) -> DataFr
     The platform is the definition platform of the label's lowest metric id;
     NULL when that definition is shared by all platforms or missing.
     """
-    ids = wh.table("sequencing_qc_metrics").select("metric_id").distinct()
-    labelled = labelled_metrics(wh, ids.withColumn("value_number", F.lit(None).cast("double")), mapping)
-    return labelled.groupBy("metric_label").agg(
+    return metric_ids(wh, mapping).groupBy("metric_label").agg(
         F.min_by("metric_platform_id", "metric_id").alias("platform_id")
     )
 
 
 def qualified_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """Labels with at least one non-missing stored value, and their platform."""
-    ids = (
-        wh.table("sequencing_qc_metrics")
-        .where(numeric_value("value_number").isNotNull())
-        .select("metric_id")
-        .distinct()
+    return (
+        metric_ids(wh, mapping)
+        .groupBy("metric_label")
+        .agg(
+            F.min_by("metric_platform_id", "metric_id").alias("platform_id"),
+            F.max("has_value").alias("_has"),
+        )
+        .where(F.col("_has"))
+        .drop("_has")
     )
-    lookup = metric_platform_lookup(wh, mapping)
-    with_values = labelled_metrics(
-        wh, ids.withColumn("value_number", F.lit(0.0)), mapping
-    ).select("metric_label").distinct()
-    return lookup.join(with_values, "metric_label", "inner")
 
 
 def applicable_metrics(wh: Warehouse, platforms=PLATFORM_IDS, mapping: dict | None = None) -> DataFrame:
     """Per platform, the labels with a value that belong to it or to all platforms."""
-    plats = wh.spark.createDataFrame([(p,) for p in platforms], "platform_id string")
-    labels = F.broadcast(qualified_labels(wh, mapping).withColumnRenamed("platform_id", "label_platform"))
-    return plats.join(
-        labels,
+    plats = F.broadcast(wh.spark.createDataFrame([(p,) for p in platforms], "platform_id string"))
+    labels = qualified_labels(wh, mapping).withColumnRenamed("platform_id", "label_platform")
+    return labels.join(
+        plats,
         F.col("label_platform").isNull() | (F.col("label_platform") == F.col("platform_id")),
         "inner",
     ).select("platform_id", "metric_label")
@@ -186,19 +224,14 @@ def pivot_metrics(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
 
     Column names come from :func:`metric_column_name`; when two labels share a
     column name the lowest metric id with a value wins.  Rows and columns with
-    no value anywhere are left out.  The pivot is one aggregation keyed by
-    (run_id, day_id): a conditional ``min_by`` per column, partially
-    aggregated before the shuffle.
+    no value anywhere are left out.  The values are already one per (run,
+    day, column), so the pivot is a single hash aggregation keyed by (run_id,
+    day_id), partially aggregated before its shuffle.
     """
     columns = pivot_columns(wh) if columns is None else columns
-    rows = labelled_metrics(wh).where(F.col("value").isNotNull()).withColumn(
-        "metric_column", metric_column_name("metric_label")
-    )
-    aggs = [
-        F.min_by("value", F.when(F.col("metric_column") == F.lit(c), F.col("metric_id"))).alias(c)
-        for c in columns
-    ]
-    return rows.groupBy("run_id", "day_id").agg(*aggs)
+    values = metric_values(wh, key="metric_column")
+    aggs = [F.max(F.when(F.col("metric_column") == F.lit(c), F.col("value"))).alias(c) for c in columns]
+    return values.groupBy("run_id", "day_id").agg(*aggs)
 
 
 def runs_with_metrics(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
