@@ -117,29 +117,37 @@ def metric_ids(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     One scan of the metric id and value columns, aggregated per id before
     the shuffle, so the result is as small as the number of metric ids.
     """
-    ids = (
-        wh.table("sequencing_qc_metrics")
-        .groupBy("metric_id")
-        .agg(F.max(numeric_value("value_number").isNotNull()).alias("has_value"))
-    )
-    return (
-        ids.join(_label_dimension(wh, mapping), "metric_id", "left")
-        .withColumn("metric_label", F.coalesce("_label", "metric_id"))
-        .drop("_label")
-    )
+    memo = wh.__dict__.setdefault("_metric_ids", {})
+    key = tuple(sorted((mapping or {}).items())) if mapping is not None else None
+    if key not in memo:
+        ids = (
+            wh.table("sequencing_qc_metrics")
+            .groupBy("metric_id")
+            .agg(F.max(numeric_value("value_number").isNotNull()).alias("has_value"))
+        )
+        labelled = (
+            ids.join(_label_dimension(wh, mapping), "metric_id", "left")
+            .withColumn("metric_label", F.coalesce("_label", "metric_id"))
+            .drop("_label")
+        )
+        # One row per distinct metric id: small enough to keep on the driver
+        # and reuse for every lookup of the same job.
+        memo[key] = wh.spark.createDataFrame(labelled.collect(), labelled.schema)
+    return memo[key]
 
 
-def shared_labels(wh: Warehouse, key: str = "metric_label", mapping: dict | None = None) -> list[str]:
-    """Labels (or pivot column names) carried by two or more stored metric ids.
+def shared_metric_ids(wh: Warehouse, key: str = "metric_label", mapping: dict | None = None) -> list[str]:
+    """Metric ids whose label (or pivot column name) is carried by another stored metric id too.
 
-    Only these need a per-(run, day) choice of the lowest metric id; the list
-    is as short as the number of metric ids and is all that reaches the driver.
+    Only rows of these ids need a per-(run, day) choice of the lowest metric
+    id; the list is as short as the number of metric ids and is all that
+    reaches the driver.
     """
     ids = metric_ids(wh, mapping)
     if key == "metric_column":
         ids = ids.withColumn("metric_column", metric_column_name("metric_label"))
     shared = ids.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    return [r[0] for r in shared.collect()]
+    return sorted(r[0] for r in ids.join(shared, key, "left_semi").select("metric_id").collect())
 
 
 def metric_values(
@@ -154,15 +162,16 @@ def metric_values(
     ids falls back to the other id when the lower one is empty.  ``key`` may
     be ``metric_label`` or ``metric_column`` (the safe pivot column name).
 
-    Only rows of labels shared by several metric ids are aggregated; all
-    other rows already are one per (run, day, label) and stream through
-    without a shuffle.
+    Only rows of metric ids whose label is shared with another id are
+    aggregated; all other rows already are one per (run, day, label) and
+    stream through without a shuffle.
     """
     rows = labelled_metrics(wh, metrics, mapping).where(F.col("value").isNotNull())
     if key == "metric_column":
         rows = rows.withColumn("metric_column", metric_column_name("metric_label"))
-    shared = shared_labels(wh, key, mapping)
-    is_shared = F.col(key).isin(*shared) if shared else F.lit(False)
+    shared = shared_metric_ids(wh, key, mapping)
+    # A filter on metric_id reaches the Parquet scan of the facts.
+    is_shared = F.col("metric_id").isin(*shared) if shared else F.lit(False)
     single = rows.where(~is_shared).select("run_id", "day_id", key, "value")
     if not shared:
         return single
