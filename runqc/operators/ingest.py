@@ -36,6 +36,234 @@ RUN_TEXT = TABLES["sequencing_run"].columns
 METRIC_TEXT = TABLES["sequencing_qc_metrics"].columns
 STATUSES = ("inserted", "duplicate", "rejected", "skipped")
 
+# Text parsing in SQL, used by the statements below: a real yyyy-MM-dd date,
+# a signed 32-bit integer with spaces allowed, a decimal number or NaN.
+_SQL_DATE = """CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              THEN try_strptime({c}, '%Y-%m-%d')::DATE END"""
+_SQL_INT = """CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+\\s*$')
+                   AND TRY_CAST(trim({c}) AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN TRY_CAST(trim({c}) AS INTEGER) END"""
+_SQL_DOUBLE = """CASE WHEN regexp_matches({c}, '^\\s*(?i:nan)\\s*$') THEN CAST('NaN' AS DOUBLE)
+              WHEN regexp_matches({c}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+              THEN TRY_CAST(trim({c}) AS DOUBLE) END"""
+
+# Classification of landed run-info rows (one row per landed row), as a
+# template over the stored runs relation.
+_LOAD_INFO_TEMPLATE = f"""
+WITH t AS (
+  SELECT source_file, line_no, nullif(run_id, '') AS run_id, nullif(run_folder, '') AS run_folder,
+         nullif(day_id, '') AS day_raw, nullif(instrument_id, '') AS instrument_id,
+         nullif(platform_id, '') AS platform_id, nullif(sequencing_chemistry_id, '') AS chem,
+         nullif(num_cycles, '') AS cyc_raw, nullif(num_samples, '') AS smp_raw
+  FROM landed_run_info
+),
+p AS (
+  SELECT *, {_SQL_DATE.format(c="day_raw")} AS day_id,
+         {_SQL_INT.format(c="cyc_raw")} AS cyc, {_SQL_INT.format(c="smp_raw")} AS smp
+  FROM t
+),
+c AS (
+  SELECT *,
+    CASE
+      WHEN (day_raw IS NOT NULL AND day_id IS NULL) OR (cyc_raw IS NOT NULL AND cyc IS NULL)
+           OR (smp_raw IS NOT NULL AND smp IS NULL) THEN 'cast'
+      WHEN run_id IS NULL OR run_folder IS NULL OR day_id IS NULL OR platform_id IS NULL THEN 'not_null'
+      WHEN EXISTS (SELECT 1 FROM __RUNS__ s WHERE s.run_id = p.run_id AND s.day_id = p.day_id) THEN 'stored'
+      WHEN (instrument_id IS NOT NULL AND instrument_id NOT IN (SELECT instrument_id FROM instruments))
+           OR (chem IS NOT NULL AND chem NOT IN (SELECT sequencing_chemistry_id FROM sequencing_chemistry))
+           OR platform_id NOT IN ('ILLUMINA', 'THERMOFISHER')
+           OR day_id < DATE '2020-01-01' OR day_id > DATE '2050-12-31' THEN 'foreign_key'
+    END AS verdict
+  FROM p
+)
+SELECT source_file, line_no, run_id, day_id,
+  CASE WHEN verdict = 'stored' THEN 'duplicate'
+       WHEN verdict IS NOT NULL THEN 'rejected'
+       WHEN row_number() OVER (PARTITION BY run_id, day_id, verdict IS NULL
+                               ORDER BY source_file, line_no) = 1 THEN 'inserted'
+       ELSE 'duplicate' END AS status,
+  CASE WHEN verdict IN ('cast', 'not_null', 'foreign_key') THEN verdict END AS reason
+FROM c
+"""
+
+LOAD_RUN_INFO_SQL = _LOAD_INFO_TEMPLATE.replace("__RUNS__", "sequencing_run")
+
+# Classification of landed metric rows after the run-info load, as a
+# template over the relation of read metric rows and of inserted info keys.
+_LOAD_METRICS_TEMPLATE = """
+WITH info AS ({info_sql}),
+t AS (
+  SELECT source_file, line_no, nullif(run_id, '') AS run_id, nullif(day_id, '') AS day_raw,
+         nullif(metric_id, '') AS metric_id, nullif(value_number, '') AS value_raw
+  FROM ({metrics_rows})
+),
+p AS (SELECT *, {date} AS day_id, {double} AS value FROM t),
+c AS (
+  SELECT *,
+    CASE
+      WHEN (day_raw IS NOT NULL AND day_id IS NULL) OR (value_raw IS NOT NULL AND value IS NULL) THEN 'cast'
+      WHEN run_id IS NULL OR day_id IS NULL OR metric_id IS NULL THEN 'not_null'
+      WHEN EXISTS (SELECT 1 FROM {stored_metrics} s
+                   WHERE s.run_id = p.run_id AND s.day_id = p.day_id AND s.metric_id = p.metric_id) THEN 'stored'
+      WHEN metric_id NOT IN (SELECT metric_id FROM qc_metric_definitions)
+           OR NOT (EXISTS (SELECT 1 FROM {runs} s WHERE s.run_id = p.run_id AND s.day_id = p.day_id)
+                   OR EXISTS (SELECT 1 FROM info i WHERE i.status = 'inserted'
+                              AND i.run_id = p.run_id AND i.day_id = p.day_id)) THEN 'foreign_key'
+    END AS verdict
+  FROM p
+)
+SELECT source_file, line_no, run_id, day_id, metric_id, value,
+  CASE WHEN verdict = 'stored' THEN 'duplicate'
+       WHEN verdict IS NOT NULL THEN 'rejected'
+       WHEN row_number() OVER (PARTITION BY run_id, day_id, metric_id, verdict IS NULL
+                               ORDER BY source_file, line_no) = 1 THEN 'inserted'
+       ELSE 'duplicate' END AS status,
+  CASE WHEN verdict IN ('cast', 'not_null', 'foreign_key') THEN verdict END AS reason
+FROM c
+"""
+
+LOAD_RUN_METRICS_SQL = _LOAD_METRICS_TEMPLATE.format(
+    info_sql=LOAD_RUN_INFO_SQL,
+    metrics_rows="SELECT * FROM landed_run_metrics",
+    runs="sequencing_run",
+    stored_metrics="sequencing_qc_metrics",
+    date=_SQL_DATE.format(c="day_raw"),
+    double=_SQL_DOUBLE.format(c="value_raw"),
+)
+
+# Metrics files are read only when an info file of the same folder and prefix landed.
+_PAIRED_METRICS_SQL = """
+SELECT m.*, EXISTS (
+  SELECT 1 FROM landed_run_info i
+  WHERE regexp_extract(i.source_file, '^(.*)/[^/]*$', 1) = regexp_extract(m.source_file, '^(.*)/[^/]*$', 1)
+    AND split_part(regexp_extract(i.source_file, '[^/]*$'), '-sequencing-', 1)
+      = split_part(regexp_extract(m.source_file, '[^/]*$'), '-sequencing-', 1)
+) AS paired
+FROM landed_run_metrics m
+"""
+
+LOAD_RUN_FOLDER_SQL = f"""
+WITH paired AS ({_PAIRED_METRICS_SQL}),
+metrics AS ({_LOAD_METRICS_TEMPLATE.format(
+    info_sql=LOAD_RUN_INFO_SQL,
+    metrics_rows="SELECT * FROM paired WHERE paired",
+    runs="sequencing_run",
+    stored_metrics="sequencing_qc_metrics",
+    date=_SQL_DATE.format(c="day_raw"),
+    double=_SQL_DOUBLE.format(c="value_raw"),
+)})
+SELECT 'info' AS table_name, source_file, line_no, status, reason FROM ({LOAD_RUN_INFO_SQL})
+UNION ALL
+SELECT 'metrics', source_file, line_no, status, reason FROM metrics
+UNION ALL
+SELECT 'metrics', source_file, line_no, 'skipped', CAST(NULL AS VARCHAR) FROM paired WHERE NOT paired
+"""
+
+LOAD_REPORT_SQL = f"""
+SELECT table_name, source_file, count(*) AS rows_read,
+       count(*) FILTER (WHERE status = 'inserted') AS inserted,
+       count(*) FILTER (WHERE status = 'duplicate') AS duplicates,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped
+FROM ({LOAD_RUN_FOLDER_SQL}) GROUP BY table_name, source_file
+"""
+
+# Stored metrics after one folder load: the stored rows plus the inserted ones.
+FOLDER_LOADED_METRICS_SQL = f"""
+WITH paired AS ({_PAIRED_METRICS_SQL}),
+metrics AS ({_LOAD_METRICS_TEMPLATE.format(
+    info_sql=LOAD_RUN_INFO_SQL,
+    metrics_rows="SELECT * FROM paired WHERE paired",
+    runs="sequencing_run",
+    stored_metrics="sequencing_qc_metrics",
+    date=_SQL_DATE.format(c="day_raw"),
+    double=_SQL_DOUBLE.format(c="value_raw"),
+)})
+SELECT run_id, day_id, metric_id, value_number FROM sequencing_qc_metrics
+UNION ALL
+SELECT run_id, day_id, metric_id, value FROM metrics WHERE status = 'inserted'
+"""
+
+QUARANTINE_REJECTS_SQL = f"""
+WITH outcome AS ({LOAD_RUN_FOLDER_SQL})
+SELECT o.table_name, o.source_file, o.line_no, l.run_id, l.day_id, o.reason, l.landed_at
+FROM outcome o JOIN landed_run_info l USING (source_file, line_no)
+WHERE o.table_name = 'info' AND o.status = 'rejected'
+UNION ALL
+SELECT o.table_name, o.source_file, o.line_no, l.run_id, l.day_id, o.reason, l.landed_at
+FROM outcome o JOIN landed_run_metrics l USING (source_file, line_no)
+WHERE o.table_name = 'metrics' AND o.status = 'rejected'
+"""
+
+def _folder_sql(runs: str, stored_metrics: str) -> str:
+    info = _LOAD_INFO_TEMPLATE.replace("__RUNS__", runs)
+    metrics = _LOAD_METRICS_TEMPLATE.format(
+        info_sql=info,
+        metrics_rows="SELECT * FROM paired WHERE paired",
+        runs=runs,
+        stored_metrics=stored_metrics,
+        date=_SQL_DATE.format(c="day_raw"),
+        double=_SQL_DOUBLE.format(c="value_raw"),
+    )
+    return f"""
+WITH paired AS ({_PAIRED_METRICS_SQL}),
+metrics AS ({metrics})
+SELECT 'info' AS table_name, source_file, line_no, status, reason FROM ({info})
+UNION ALL
+SELECT 'metrics', source_file, line_no, status, reason FROM metrics
+UNION ALL
+SELECT 'metrics', source_file, line_no, 'skipped', CAST(NULL AS VARCHAR) FROM paired WHERE NOT paired
+"""
+
+
+# The second of two folder loads of the same landing, classified against the
+# tables as the first load left them.
+_RUNS_AFTER_FIRST_LOAD = f"""(
+  SELECT run_id, day_id FROM sequencing_run
+  UNION ALL
+  SELECT run_id, day_id FROM ({LOAD_RUN_INFO_SQL}) WHERE status = 'inserted'
+)"""
+
+IDEMPOTENT_RELOAD_SQL = f"""
+SELECT table_name, status, count(*) AS rows
+FROM ({_folder_sql(_RUNS_AFTER_FIRST_LOAD, "(" + FOLDER_LOADED_METRICS_SQL + ")")})
+GROUP BY ALL
+"""
+
+INSERT_IF_ABSENT_SQL = f"""
+WITH t AS (
+  SELECT source_file, line_no, nullif(run_id, '') AS run_id, nullif(run_folder, '') AS run_folder,
+         nullif(run_description, '') AS run_description, nullif(day_id, '') AS day_raw,
+         nullif(instrument_id, '') AS instrument_id, nullif(platform_id, '') AS platform_id,
+         nullif(sequencing_chemistry_id, '') AS sequencing_chemistry_id,
+         nullif(flowcell_part_number, '') AS flowcell_part_number,
+         nullif(reagent_kit_part_number, '') AS reagent_kit_part_number,
+         nullif(num_cycles, '') AS cyc_raw, nullif(num_samples, '') AS smp_raw
+  FROM landed_run_info
+),
+p AS (
+  SELECT *, {_SQL_DATE.format(c="day_raw")} AS day_id, {_SQL_INT.format(c="cyc_raw")} AS num_cycles,
+         {_SQL_INT.format(c="smp_raw")} AS num_samples
+  FROM t
+),
+ok AS (
+  SELECT * FROM p
+  WHERE NOT ((day_raw IS NOT NULL AND day_id IS NULL) OR (cyc_raw IS NOT NULL AND num_cycles IS NULL)
+             OR (smp_raw IS NOT NULL AND num_samples IS NULL))
+    AND run_id IS NOT NULL AND run_folder IS NOT NULL AND day_id IS NOT NULL AND platform_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM sequencing_run s WHERE s.run_id = p.run_id AND s.day_id = p.day_id)
+),
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, day_id ORDER BY source_file, line_no) AS rn FROM ok
+)
+SELECT run_id, run_folder, run_description, day_id, instrument_id, platform_id, sequencing_chemistry_id,
+       flowcell_part_number, reagent_kit_part_number, num_cycles, num_samples FROM sequencing_run
+UNION ALL
+SELECT run_id, run_folder, run_description, day_id, instrument_id, platform_id, sequencing_chemistry_id,
+       flowcell_part_number, reagent_kit_part_number, num_cycles, num_samples FROM first WHERE rn = 1
+"""
+
+
 INFO_QUARANTINE = "rejected_run_info"
 METRICS_QUARANTINE = "rejected_run_metrics"
 
