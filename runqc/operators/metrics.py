@@ -76,6 +76,26 @@ FROM sequencing_qc_metrics m LEFT JOIN qc_metric_definitions d USING (metric_id)
 """
 
 
+# Safe pivot column name of a label, in DuckDB.
+_COLUMN_NAME_SQL = """'m_' || trim(regexp_replace(replace(replace(lower({c}), '%', ' pct '), '≥', ' ge '),
+                                   '[^a-z0-9]+', '_', 'g'), '_')"""
+
+PIVOT_METRICS_SQL = f"""
+WITH labels AS ({METRIC_LABELS_SQL}),
+labelled AS (
+  SELECT m.run_id, m.day_id, m.metric_id,
+         CASE WHEN isnan(m.value_number) THEN NULL ELSE m.value_number END AS value,
+         {_COLUMN_NAME_SQL.format(c="coalesce(l.metric_label, m.metric_id)")} AS metric_column
+  FROM sequencing_qc_metrics m LEFT JOIN labels l USING (metric_id)
+),
+vals AS (
+  SELECT run_id, day_id, metric_column, arg_min(value, metric_id) AS value
+  FROM labelled WHERE value IS NOT NULL GROUP BY ALL
+)
+PIVOT vals ON metric_column USING max(value) GROUP BY run_id, day_id
+"""
+
+
 def metric_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """Display label of every metric definition (name, else id, through the display map)."""
     return wh.table("qc_metric_definitions").select(

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runqc.functions import round_metric
-from runqc.operators.density import kde
-from runqc.operators.metrics import labelled_metrics, metric_values
+from runqc.operators.density import KDE_SQL_TEMPLATE, kde
+from runqc.operators.metrics import METRIC_LABELS_SQL, METRIC_VALUES_SQL, labelled_metrics, metric_values
 from runqc.operators.ranking import running_total, row_positions
 from runqc.operators.views import runs_with_chemistry
 from runqc.warehouse import Warehouse, broadcast_if_small
@@ -46,6 +46,69 @@ FROM ({CHEMISTRY_RUNS_SQL}) c JOIN ({LATEST_RUN_SQL}) l USING (run_id, day_id)
 """
 
 
+RUNS_WITH_CHEMISTRY_SQL = f"""
+SELECT run_id, day_id, run_description, platform_id, flowcell_part_number, reagent_kit_part_number,
+       flowcell_name, reagent_kit_name, instrument_model, instrument_name
+FROM ({CHEMISTRY_RUNS_SQL})
+"""
+
+RUN_METRIC_TABLE_SQL = f"""
+WITH l AS ({LATEST_RUN_SQL})
+SELECT m.run_id, m.day_id, m.metric_id,
+       coalesce(d.metric_label, m.metric_id) AS metric_label,
+       round_even(m.value_number * 100, 0) / 100 AS value, d.unit
+FROM sequencing_qc_metrics m JOIN l USING (run_id, day_id)
+LEFT JOIN ({METRIC_LABELS_SQL}) d USING (metric_id)
+"""
+
+# The chosen run: the smallest run id stored on two or more chemistry-run days.
+_CHOSEN_SQL = f"""
+SELECT c.* FROM ({CHEMISTRY_RUNS_SQL}) c
+JOIN ({LATEST_RUN_SQL}) l USING (run_id, day_id)
+WHERE c.run_id = (SELECT min(run_id) FROM ({LATEST_RUN_SQL}) WHERE days_used >= 2)
+"""
+
+PEER_COHORT_SQL = f"""
+SELECT c.run_id, c.day_id FROM ({CHEMISTRY_RUNS_SQL}) c
+JOIN ({_CHOSEN_SQL}) k USING (run_description, instrument_model, sequencing_chemistry_id)
+"""
+
+_OWN_SQL = f"""
+SELECT v.metric_label, v.value AS own_value
+FROM ({METRIC_VALUES_SQL}) v JOIN ({_CHOSEN_SQL}) k USING (run_id, day_id)
+ORDER BY v.metric_label LIMIT 1
+"""
+
+RUN_VS_COHORT_SQL = f"""
+WITH own AS ({_OWN_SQL}),
+curve AS ({KDE_SQL_TEMPLATE.format(
+    values_sql=f"SELECT v.value FROM ({METRIC_VALUES_SQL}) v JOIN ({PEER_COHORT_SQL}) c USING (run_id, day_id) "
+    f"WHERE v.metric_label = (SELECT metric_label FROM ({_OWN_SQL}))",
+    steps=200,
+)})
+SELECT own.metric_label, curve.grid_index, curve.grid_value, curve.density, own.own_value, curve.n
+FROM curve, own
+"""
+
+COHORT_POSITION_ALL_RUNS_SQL = f"""
+WITH members AS (
+  SELECT c.run_id, c.day_id, c.run_description, c.instrument_model, c.sequencing_chemistry_id,
+         v.metric_label, v.value
+  FROM ({CHEMISTRY_RUNS_SQL}) c JOIN ({METRIC_VALUES_SQL}) v USING (run_id, day_id)
+  WHERE c.run_description IS NOT NULL AND c.instrument_model IS NOT NULL
+    AND c.sequencing_chemistry_id IS NOT NULL
+),
+own AS (SELECT m.* FROM members m JOIN ({LATEST_RUN_SQL}) l USING (run_id, day_id))
+SELECT o.run_id, o.metric_label, o.value AS own_value, count(*) AS n,
+       count(*) FILTER (WHERE m.value <= o.value) / count(*) AS at_or_below
+FROM own o JOIN members m
+  ON m.run_description = o.run_description AND m.instrument_model = o.instrument_model
+ AND m.sequencing_chemistry_id = o.sequencing_chemistry_id AND m.metric_label = o.metric_label
+GROUP BY o.run_id, o.day_id, o.metric_label, o.value
+HAVING count(*) >= 2
+"""
+
+
 def chemistry_runs(wh: Warehouse) -> DataFrame:
     """Runs joined to chemistry and instrument (model is the chemistry's)."""
     return runs_with_chemistry(wh)

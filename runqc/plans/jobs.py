@@ -35,6 +35,94 @@ from runqc.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+# Oracle statements (DuckDB) of jobs defined here.
+METRIC_DENSITY_SQL = _density.KDE_SQL_TEMPLATE.format(
+    values_sql=f"SELECT value FROM ({_metrics.METRIC_VALUES_SQL}) WHERE metric_label = 'Yield (Gb)'",
+    steps=200,
+)
+
+RUNS_WITH_METRICS_SQL = f"""
+SELECT * FROM (SELECT run_id, day_id, run_description, instrument_model, instrument_name, flowcell_name,
+                      reagent_kit_name, platform_id, num_cycles, num_samples
+               FROM ({_protocols.PROTOCOL_RUNS_SQL}))
+LEFT JOIN ({_metrics.PIVOT_METRICS_SQL}) USING (run_id, day_id)
+"""
+
+RUN_ID_FROM_FILENAME_SQL = """
+SELECT source_file, split_part(regexp_extract(source_file, '[^/]*$'), '-', 1) AS prefix, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(nullif(run_id, ''), '')
+                              <> split_part(regexp_extract(source_file, '[^/]*$'), '-', 1)) AS mismatched
+FROM landed_run_info GROUP BY source_file
+"""
+
+CONFORM_COLUMNS_SQL = """
+SELECT run_id, run_folder, run_description, day_id, instrument_id, platform_id, sequencing_chemistry_id,
+       flowcell_part_number, reagent_kit_part_number, num_cycles, num_samples
+FROM landed_run_info
+"""
+
+RUNS_IN_PERIOD_DUCKDB_SQL = """
+SELECT platform_id, run_description, count(*) AS runs, count(DISTINCT run_id) AS run_ids
+FROM sequencing_run WHERE day_id BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+GROUP BY platform_id, run_description
+"""
+
+EXPORT_CSV_SQL = """
+SELECT run_id, run_folder, run_description, strftime(day_id, '%Y-%m-%d') AS day_id, instrument_id,
+       platform_id, sequencing_chemistry_id, flowcell_part_number, reagent_kit_part_number,
+       CAST(num_cycles AS VARCHAR) AS num_cycles, CAST(num_samples AS VARCHAR) AS num_samples
+FROM sequencing_run
+"""
+
+SNAPSHOT_RESTORE_SQL = """
+SELECT 'instruments' AS table_name, count(*) AS rows, TRUE AS equal FROM instruments
+UNION ALL SELECT 'sequencing_chemistry', count(*), TRUE FROM sequencing_chemistry
+UNION ALL SELECT 'qc_metric_definitions', count(*), TRUE FROM qc_metric_definitions
+UNION ALL SELECT 'sequencing_run', count(*), TRUE FROM sequencing_run
+UNION ALL SELECT 'sequencing_qc_metrics', count(*), TRUE FROM sequencing_qc_metrics
+UNION ALL SELECT 'sample_bioinfo_analyses_qc', count(*), TRUE FROM sample_bioinfo_analyses_qc
+UNION ALL SELECT 'extraction_qc', count(*), TRUE FROM extraction_qc
+UNION ALL SELECT 'library_qc', count(*), TRUE FROM library_qc
+UNION ALL SELECT 'sequencing_qc', count(*), TRUE FROM sequencing_qc
+UNION ALL SELECT 'runs', count(*), TRUE FROM runs
+"""
+
+CAST_TO_SCHEMA_SQL = f"""
+WITH t AS (SELECT source_file, line_no, nullif(day_id, '') AS d, nullif(num_cycles, '') AS c,
+                  nullif(num_samples, '') AS s FROM landed_run_info),
+p AS (SELECT *, {_ingest._SQL_DATE.format(c="d")} AS day_id, {_ingest._SQL_INT.format(c="c")} AS num_cycles,
+             {_ingest._SQL_INT.format(c="s")} AS num_samples FROM t)
+SELECT source_file, line_no, day_id, num_cycles, num_samples,
+       list_filter([CASE WHEN d IS NOT NULL AND day_id IS NULL THEN 'day_id' END,
+                    CASE WHEN c IS NOT NULL AND num_cycles IS NULL THEN 'num_cycles' END,
+                    CASE WHEN s IS NOT NULL AND num_samples IS NULL THEN 'num_samples' END],
+                   lambda x: x IS NOT NULL) AS bad_columns
+FROM p
+"""
+
+INIT_WAREHOUSE_SQL = """
+SELECT 'sequencing_platforms' AS table_name, 2 AS rows
+UNION ALL SELECT 'instruments', count(*) FROM instruments
+UNION ALL SELECT 'sequencing_chemistry', count(*) FROM sequencing_chemistry
+UNION ALL SELECT 'protocols', 0
+UNION ALL SELECT 'day', 11323
+UNION ALL SELECT 'sequencing_run', count(*) FROM sequencing_run
+UNION ALL SELECT 'qc_metric_definitions', (SELECT count(*) FROM qc_metric_definitions) + (
+  SELECT count(*) FROM (VALUES ('ION_READS_TOTAL'), ('ION_READ_LENGTH_MEAN'), ('ION_Q20_BASES_PCT'),
+                               ('ION_LOADING_PCT'), ('ION_THROUGHPUT_MB'), ('CLUSTER_DENSITY'),
+                               ('CLUSTER_PF_PCT'), ('Q30_PCT'), ('YIELD'), ('PHIX_ALIGNED_PCT')) s(metric_id)
+  WHERE metric_id NOT IN (SELECT metric_id FROM qc_metric_definitions))
+UNION ALL SELECT 'sequencing_qc_metrics', count(*) FROM sequencing_qc_metrics
+UNION ALL SELECT 'schema_metadata', 2
+UNION ALL SELECT 'samples', 0
+UNION ALL SELECT 'library', 0
+UNION ALL SELECT 'extraction_qc', count(*) FROM extraction_qc
+UNION ALL SELECT 'library_qc', count(*) FROM library_qc
+UNION ALL SELECT 'sample_bioinfo_analyses_qc', count(*) FROM sample_bioinfo_analyses_qc
+UNION ALL SELECT 'runs', count(*) FROM runs
+UNION ALL SELECT 'sequencing_qc', count(*) FROM sequencing_qc
+"""
+
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root).pinned()

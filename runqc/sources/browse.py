@@ -34,6 +34,15 @@ ORDER BY day_id DESC, run_id, metric_id LIMIT 200
 """
 
 
+RECENT_METRIC_SERIES_SQL = f"""
+WITH recent AS (SELECT *, coalesce(metric_name, metric_id) AS metric_label FROM ({RECENT_METRICS_SQL})),
+pick AS (SELECT metric_label FROM recent GROUP BY metric_label ORDER BY count(*) DESC, metric_label LIMIT 1)
+SELECT rank, day_id, metric_label, value_number AS value FROM recent
+WHERE metric_label = (SELECT metric_label FROM pick)
+  AND value_number IS NOT NULL AND NOT isnan(value_number)
+"""
+
+
 def browse_table(
     wh: Warehouse,
     table: str,

@@ -18,6 +18,17 @@ from runqc.warehouse import Warehouse, path_exists
 INFO_KIND, METRICS_KIND = "info", "metrics"
 
 
+LANDING_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, 'info' AS kind, count(*) AS rows,
+       count(DISTINCT source_file) AS files, count(DISTINCT nullif(run_id, '')) AS runs
+FROM landed_run_info GROUP BY 1
+UNION ALL
+SELECT CAST(timezone('UTC', landed_at) AS DATE), 'metrics', count(*), count(DISTINCT source_file),
+       count(DISTINCT nullif(run_id, ''))
+FROM landed_run_metrics GROUP BY 1
+"""
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under its id; a replayed batch replaces its own output."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -89,6 +100,20 @@ def metric_limits(wh: Warehouse, k: float = 3.0) -> DataFrame:
     )
 
 
+METRIC_ALERTS_SQL_TEMPLATE = """
+WITH v AS (SELECT metric_id, value_number AS v FROM sequencing_qc_metrics
+           WHERE value_number IS NOT NULL AND NOT isnan(value_number)),
+lim AS (SELECT metric_id, avg(v) - 3 * stddev_samp(v) AS lower, avg(v) + 3 * stddev_samp(v) AS upper
+        FROM v GROUP BY metric_id HAVING count(*) >= 2),
+l AS (SELECT source_file, line_no, nullif(run_id, '') AS run_id, nullif(metric_id, '') AS metric_id,
+             {double} AS value, landed_at
+      FROM landed_run_metrics)
+SELECT l.source_file, l.line_no, l.run_id, l.metric_id, l.value, lim.lower, lim.upper, l.landed_at
+FROM l JOIN lim USING (metric_id)
+WHERE l.value IS NOT NULL AND NOT isnan(l.value) AND (l.value < lim.lower OR l.value > lim.upper)
+"""
+
+
 def metric_alerts(stream: DataFrame, limits: DataFrame) -> DataFrame:
     """Landed metric rows whose parsed value lies strictly outside its metric's limits.
 
