@@ -137,8 +137,10 @@ def metric_alerts(stream: DataFrame, limits: DataFrame) -> DataFrame:
 def daily_runs_with_watermark(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Runs per instrument per run day from landed info rows, event time being the run day.
 
-    Rows whose run day is older than the watermark (latest run day seen minus
-    ``lateness``) are dropped, which bounds the state kept per instrument.
+    The watermark is the latest run day seen minus ``lateness``.  A row
+    arriving in a micro-batch after the watermark has passed its day is
+    dropped, and a day's count is final once the watermark passes it, which
+    bounds the state kept per instrument.
     """
     rows = stream.select(
         blank_to_null("instrument_id").alias("instrument_id"),
