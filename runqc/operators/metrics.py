@@ -106,6 +106,10 @@ def metric_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     )
 
 
+# Largest number of distinct metric ids kept on the driver as a lookup list.
+MAX_METRIC_IDS = 10_000
+
+
 def _label_dimension(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """metric_id -> label, platform and unit, from the size-checked definitions dimension."""
     return wh.dim("qc_metric_definitions").select(
@@ -150,9 +154,14 @@ def metric_ids(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
             .withColumn("metric_label", F.coalesce("_label", "metric_id"))
             .drop("_label")
         )
-        # One row per distinct metric id: small enough to keep on the driver
-        # and reuse for every lookup of the same job.
-        memo[key] = wh.spark.createDataFrame(labelled.collect(), labelled.schema)
+        # One row per distinct metric id: metric ids form a dimension, so the
+        # rows are kept on the driver and reused by every lookup of the job.
+        # Past MAX_METRIC_IDS they stay a distributed table instead.
+        rows = labelled.limit(MAX_METRIC_IDS + 1).collect()
+        if len(rows) <= MAX_METRIC_IDS:
+            memo[key] = wh.spark.createDataFrame(rows, labelled.schema)
+        else:
+            memo[key] = labelled
     return memo[key]
 
 
@@ -161,13 +170,16 @@ def shared_metric_ids(wh: Warehouse, key: str = "metric_label", mapping: dict |
 
     Only rows of these ids need a per-(run, day) choice of the lowest metric
     id; the list is as short as the number of metric ids and is all that
-    reaches the driver.
+    reaches the driver.  ``None`` when there are more than ``MAX_METRIC_IDS``.
     """
     ids = metric_ids(wh, mapping)
     if key == "metric_column":
         ids = ids.withColumn("metric_column", metric_column_name("metric_label"))
     shared = ids.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    return sorted(r[0] for r in ids.join(shared, key, "left_semi").select("metric_id").collect())
+    found = ids.join(shared, key, "left_semi").select("metric_id").limit(MAX_METRIC_IDS + 1).collect()
+    if len(found) > MAX_METRIC_IDS:
+        return None
+    return sorted(r[0] for r in found)
 
 
 def metric_values(
@@ -190,6 +202,9 @@ def metric_values(
     if key == "metric_column":
         rows = rows.withColumn("metric_column", metric_column_name("metric_label"))
     shared = shared_metric_ids(wh, key, mapping)
+    if shared is None:
+        # Too many shared ids to list: choose per (run, day, label) for all rows.
+        return rows.groupBy("run_id", "day_id", key).agg(F.min_by("value", "metric_id").alias("value"))
     # A filter on metric_id reaches the Parquet scan of the facts.
     is_shared = F.col("metric_id").isin(*shared) if shared else F.lit(False)
     single = rows.where(~is_shared).select("run_id", "day_id", key, "value")
