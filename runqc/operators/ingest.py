@@ -589,3 +589,85 @@ def insert_if_absent(wh: Warehouse, landed: DataFrame) -> DataFrame:
         F.min_by(F.struct(*RUN_TEXT), F.struct("source_file", "line_no")).alias("_r")
     )
     return stored.unionByName(first.select("_r.*"))
+
+
+def classify_table_rows(wh: Warehouse, table: str, landed: DataFrame, strict: bool = False) -> DataFrame:
+    """Classify landed text rows of any warehouse table against its spec.
+
+    The same order as the run loads: casts to the table's types, key and NOT
+    NULL columns, key already stored, declared references (a reference to a
+    table the warehouse lacks is not checked; dates must lie in the calendar
+    when the day table is absent), then first row per key by file and line.
+    Columns the table lacks are dropped, or refused when ``strict``; columns
+    the landing lacks take their defaults.
+    """
+    from runqc.operators.validate import typed_columns
+    from runqc.schema import LANDING_COLUMNS
+
+    spec = TABLES[table]
+    extra = [c for c in landed.columns if c not in spec.columns and c not in LANDING_COLUMNS]
+    if strict and extra:
+        raise ValueError(f"columns not in {table}: {', '.join(extra)}")
+    present = [c for c in spec.columns if c in landed.columns]
+    typed = typed_columns(table, present)
+    cast_fail = F.lit(False)
+    for _, _, fail in typed:
+        cast_fail = cast_fail | fail
+    landing = [c for c in LANDING_COLUMNS if c in landed.columns]
+    values = {name: val for name, val, _ in typed}
+    cols = []
+    for f in spec.schema.fields:
+        if f.name in values:
+            cols.append(values[f.name].cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(spec.defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    rows = landed.select(
+        *landing,
+        *[F.col(c).alias(f"raw_{c}") for c in present],
+        *cols,
+        cast_fail.alias("_cast"),
+    )
+    key = list(spec.key)
+    null_fail = F.lit(False)
+    for c in spec.required:
+        null_fail = null_fail | F.col(c).isNull()
+    if wh.exists(table):
+        rows = _flag_hits(rows, wh.table(table), key, "_stored")
+    else:
+        rows = rows.withColumn("_stored", F.lit(False))
+    fk_fail = F.lit(False)
+    for i, fk in enumerate(spec.foreign_keys):
+        flag = f"_ref{i}"
+        if wh.exists(fk.ref_table):
+            ref = wh.table(fk.ref_table).select(
+                *[F.col(r).alias(c) for c, r in zip(fk.columns, fk.ref_columns)]
+            )
+            rows = _flag_hits(rows, ref, list(fk.columns), flag)
+            present_ref = F.lit(True)
+            for c in fk.columns:
+                present_ref = present_ref & F.col(c).isNotNull()
+            fk_fail = fk_fail | (present_ref & ~F.col(flag))
+        elif fk.ref_table == "day":
+            fk_fail = fk_fail | ~F.coalesce(in_calendar(F.col(fk.columns[0])), F.lit(True))
+    args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)
+    classified = rows.withColumn("status", _status(*args)).withColumn("reason", _reason(*args))
+    classified = _first_wins(classified, key)
+    return classified.drop("_cast", "_stored", *[c for c in classified.columns if c.startswith("_ref")])
+
+
+def load_table(wh: Warehouse, table: str, landed: DataFrame, strict: bool = False) -> DataFrame:
+    """Validated, idempotent load of landed text rows into any warehouse table.
+
+    Inserted rows are appended typed; rejected rows go with their raw text and
+    reason to ``rejected_<table>``.  Returns ``source_file``, ``line_no``,
+    ``status`` and ``reason`` of every landed row.
+    """
+    spec = TABLES[table]
+    staged = _stage(wh, classify_table_rows(wh, table, landed, strict), f"load-{table}")
+    wh.append(table, staged.where(F.col("status") == "inserted").select(*spec.columns))
+    raw = [c[len("raw_"):] for c in staged.columns if c.startswith("raw_")]
+    rejected = staged.where(F.col("status") == "rejected").select(
+        "source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in raw], "reason"
+    )
+    rejected.write.mode("append").parquet(wh.own_location(f"rejected_{table}"))
+    return staged.select("source_file", "line_no", "status", "reason")
