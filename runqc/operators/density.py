@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runqc.operators.ranking import row_positions
+from runqc.session import checkpointed
 from runqc.warehouse import broadcast_if_small
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -97,6 +98,15 @@ def bandwidth_stats(values: DataFrame, groups: list[str], value: str = "value")
     ).select(*groups, "n", "sd", "lo", "hi", "q1", "q3", "bandwidth")
 
 
+def _materialise(values: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Compute the (group, value) pairs once: statistics, ranks and the curve all read them.
+
+    The checkpoint goes to the session's shared checkpoint folder, so the
+    pairs survive the loss of an executor.
+    """
+    return checkpointed(values.select(*groups, value))
+
+
 def _grid_value(steps: int):
     return F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / F.lit(steps - 1)
 
@@ -108,6 +118,7 @@ def kde(values: DataFrame, groups: list[str], value: str = "value", steps: int =
     are summed with a partial aggregate, so the shuffle carries at most
     ``steps`` rows per group and task.  Cost is ``steps`` times the values.
     """
+    values = _materialise(values, groups, value)
     stats = broadcast_if_small(bandwidth_stats(values, groups, value))
     grid = F.sequence(F.lit(0), F.lit(steps - 1))
     contrib = (
@@ -149,6 +160,7 @@ def binned_kde(
     the bin width, far below 1% of the peak at the default width.  ``n``,
     ``bandwidth`` and the grid are exact.
     """
+    values = _materialise(values, groups, value)
     stats = broadcast_if_small(bandwidth_stats(values, groups, value))
     width = F.col("bandwidth") / F.lit(float(bins_per_bandwidth))
     pos = (F.col("_x") - F.col("lo")) / width

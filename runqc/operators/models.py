@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runqc.operators.metrics import metric_values
 from runqc.operators.ranking import row_positions
+from runqc.session import checkpointed
 from runqc.warehouse import Warehouse, broadcast_if_small
 
 YIELD_LABEL = "Yield (Gb)"
@@ -68,7 +69,7 @@ def yield_prediction(wh: Warehouse) -> DataFrame:
     its own level, a missing count takes the median), so every run gets a
     prediction.
     """
-    data = yield_features(wh).checkpoint(eager=True)
+    data = checkpointed(yield_features(wh))
     train = data.where(~F.col("held_out") & F.col("target").isNotNull())
     model = yield_pipeline().fit(train)
     fallback = train.agg(F.avg("target")).first()[0] or 0.0
@@ -85,13 +86,13 @@ def yield_prediction(wh: Warehouse) -> DataFrame:
 def yield_holdout_error(wh: Warehouse, predictions: DataFrame) -> DataFrame:
     """RMSE on held-out runs with a target, and that of predicting the training mean."""
     data = yield_features(wh)
-    mean = data.where(~F.col("held_out") & F.col("target").isNotNull()).agg(F.avg("target").alias("m"))
+    mean = data.where(~F.col("held_out") & F.col("target").isNotNull()).agg(F.avg("target")).first()[0]
     test = data.where(F.col("held_out") & F.col("target").isNotNull()).join(
         predictions.select("run_id", "day_id", "predicted"), ["run_id", "day_id"]
     )
-    return test.crossJoin(mean).agg(
+    return test.agg(
         F.sqrt(F.avg((F.col("predicted") - F.col("target")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("m") - F.col("target")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("target")) ** 2)).alias("baseline_rmse"),
         F.count("*").alias("n"),
     )
 
@@ -120,9 +121,11 @@ def run_clusters(wh: Warehouse, k: int = 4, seed: int = 11) -> DataFrame:
     aggs = [F.max(F.when(F.col("metric_label") == F.lit(lab), F.col("z"))).alias(f"f{i}") for i, lab in enumerate(labels)]
     wide = z.groupBy("platform_id", "run_id", "day_id").agg(*aggs).fillna(0.0)
     feats = [f"f{i}" for i in range(len(labels))]
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(wide).select(
-        "platform_id", "run_id", "day_id", "features"
-    ).checkpoint(eager=True)
+    vec = checkpointed(
+        VectorAssembler(inputCols=feats, outputCol="features")
+        .transform(wide)
+        .select("platform_id", "run_id", "day_id", "features")
+    )
     platforms = [r[0] for r in vec.select("platform_id").distinct().collect()]
     out = None
     for plat in sorted(platforms):

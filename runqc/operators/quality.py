@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from runqc.functions import numeric_value, parse_date
 from runqc.operators.metrics import metric_values
 from runqc.operators.validate import in_calendar
-from runqc.session import ship_package
+from runqc.session import checkpointed, ship_package
 from runqc.warehouse import Warehouse, broadcast_if_small
 
 INSTRUMENT_METRIC_DRIFT_SQL_TEMPLATE = """
@@ -142,11 +142,10 @@ def sigma_clipped_control_limits(wh: Warehouse, k: float = 3.0, max_passes: int
     is one distributed aggregate over the values.
     """
     spark = wh.spark
-    values = (
+    values = checkpointed(
         run_values(wh, ["sequencing_chemistry_id"])
         .where(F.col("sequencing_chemistry_id").isNotNull())
         .select("sequencing_chemistry_id", "metric_label", "value")
-        .checkpoint(eager=True)
     )
     groups = ["sequencing_chemistry_id", "metric_label"]
 

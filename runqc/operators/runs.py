@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from runqc.functions import round_metric
 from runqc.operators.density import KDE_SQL_TEMPLATE, kde
 from runqc.operators.metrics import METRIC_LABELS_SQL, METRIC_VALUES_SQL, labelled_metrics, metric_values
-from runqc.operators.ranking import running_total, row_positions
+from runqc.operators.ranking import row_positions
 from runqc.operators.views import runs_with_chemistry
+from runqc.session import checkpointed
 from runqc.warehouse import Warehouse, broadcast_if_small
 
 COHORT_KEY = ["run_description", "instrument_model", "sequencing_chemistry_id"]
@@ -233,7 +234,8 @@ def _cohort_values(wh: Warehouse):
     """(cohort key, label, value) of every chemistry run, and each run's own values."""
     runs = chemistry_runs(wh).select("run_id", "day_id", *COHORT_KEY).dropna(subset=COHORT_KEY)
     values = metric_values(wh)
-    member_values = runs.join(values, ["run_id", "day_id"], "inner")
+    # Used for the counts, the ranks and the runs' own values: computed once.
+    member_values = checkpointed(runs.join(values, ["run_id", "day_id"], "inner"))
     latest = latest_run(wh).select("run_id", "day_id")
     own = member_values.join(latest, ["run_id", "day_id"], "left_semi")
     return member_values, own
@@ -242,27 +244,29 @@ def _cohort_values(wh: Warehouse):
 def cohort_position_all_runs(wh: Warehouse) -> DataFrame:
     """For every run and label: cohort size and share of cohort values at or below the run's.
 
-    Cohort values and the runs' own values are sorted together per (cohort,
-    label), own values after equal cohort values; a running count of cohort
-    values then gives each run its rank.  The sort is parallel, so a cohort
-    holding a third of all runs is split across tasks.
+    A run belongs to its own cohort, so its value is one of the cohort's
+    values.  The cohort values are numbered in value order by a parallel sort
+    (a cohort holding a third of all runs is split across tasks); the last
+    number given to a value is the count of values at or below it, which is
+    then joined to the runs holding that value.
     """
     member_values, own = _cohort_values(wh)
     groups = [*COHORT_KEY, "metric_label"]
     counts = member_values.groupBy(*groups).agg(F.count("*").alias("n")).where(F.col("n") >= 2)
-    events = member_values.select(
-        *groups, "value", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_run"), F.lit(1).alias("_w")
-    ).unionByName(
-        own.select(*groups, "value", F.lit(1).alias("_kind"), F.col("run_id").alias("_run"), F.lit(0).alias("_w"))
+    ranked = row_positions(
+        member_values.select(*groups, "value", "run_id", "day_id"), ["value", "run_id", "day_id"], groups, "_p"
     )
-    ranked = running_total(events, ["value", "_kind", "_run"], groups, "_w", "_le")
-    probes = ranked.where(F.col("_kind") == 1)
-    return probes.join(counts, groups, "inner").select(
-        F.col("_run").alias("run_id"),
-        "metric_label",
-        F.col("value").alias("own_value"),
-        "n",
-        (F.col("_le") / F.col("n")).alias("at_or_below"),
+    at_or_below = ranked.groupBy(*groups, "value").agg(F.max("_p").alias("_le"))
+    return (
+        own.join(at_or_below, [*groups, "value"], "inner")
+        .join(counts, groups, "inner")
+        .select(
+            "run_id",
+            "metric_label",
+            F.col("value").alias("own_value"),
+            "n",
+            (F.col("_le") / F.col("n")).alias("at_or_below"),
+        )
     )
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -91,6 +92,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
+
+    The rows are kept in memory (spilling to disk) while the checkpoint is
+    written, so the plan runs once rather than once for the count and again
+    for the write; partitions and row order of the result are fixed.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one job's staged output."""
     return f"{checkpoint_root(spark)}/runqc-{label}-{uuid.uuid4().hex[:12]}"
