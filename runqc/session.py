@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -92,18 +91,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
+def checkpointed(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` computed once, written as Parquet under the shared checkpoint folder, and read back.
 
-    The rows are kept in memory (spilling to disk) while the checkpoint is
-    written, so the plan runs once rather than once for the count and again
-    for the write; partitions and row order of the result are fixed.
+    This cuts the lineage: later passes read the written rows instead of
+    recomputing the plan, and the files survive the loss of an executor.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
