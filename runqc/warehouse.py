@@ -18,6 +18,10 @@ from runqc.schema import TABLES
 # fall back to a shuffle join chosen by the optimizer.
 BROADCAST_MAX_ROWS = 200_000
 
+# Largest stored size, in bytes, of a dimension table broadcast without
+# counting its rows (read from file metadata, no Spark job).
+BROADCAST_MAX_FILE_BYTES = 32 * 1024 * 1024
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
@@ -27,6 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(conf).getContentSummary(p).getLength())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
@@ -74,9 +86,19 @@ class Warehouse:
         return df
 
     def dim(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-        """A dimension table, marked for broadcast once its size is checked."""
+        """A dimension table, marked for broadcast once its size is checked.
+
+        Small stored files are broadcast on their metadata alone; larger ones
+        have their rows counted, and beyond ``max_rows`` the join is left to
+        the optimizer.
+        """
         if name not in self._small:
-            self._small[name] = broadcast_if_small(self.table(name), max_rows)
+            size = sum(stored_bytes(self.spark, loc) for loc in self.locations(name))
+            table = self.table(name)
+            if size <= BROADCAST_MAX_FILE_BYTES:
+                self._small[name] = F.broadcast(table)
+            else:
+                self._small[name] = broadcast_if_small(table, max_rows)
         return self._small[name]
 
     def pinned(self) -> "Warehouse":
