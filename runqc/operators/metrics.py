@@ -160,6 +160,7 @@ def metric_ids(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
         rows = labelled.limit(MAX_METRIC_IDS + 1).collect()
         if len(rows) <= MAX_METRIC_IDS:
             memo[key] = wh.spark.createDataFrame(rows, labelled.schema)
+            wh.__dict__.setdefault("_metric_id_rows", {})[key] = rows
         else:
             memo[key] = labelled
     return memo[key]
@@ -268,14 +269,35 @@ def pivot_metrics(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
 
     Column names come from :func:`metric_column_name`; when two labels share a
     column name the lowest metric id with a value wins.  Rows and columns with
-    no value anywhere are left out.  The values are already one per (run,
-    day, column), so the pivot is a single hash aggregation keyed by (run_id,
-    day_id), partially aggregated before its shuffle.
+    no value anywhere are left out.
+
+    One scan and one hash aggregation keyed by (run_id, day_id), partially
+    aggregated before its shuffle: each metric id carries its rank in binary
+    order (from the small per-id table), and each column keeps the value of
+    its lowest-ranked id, so no string ordering enters the aggregate.
     """
     columns = pivot_columns(wh) if columns is None else columns
-    values = metric_values(wh, key="metric_column")
-    aggs = [F.max(F.when(F.col("metric_column") == F.lit(c), F.col("value"))).alias(c) for c in columns]
-    return values.groupBy("run_id", "day_id").agg(*aggs)
+    ids = metric_ids(wh)
+    listed = wh.__dict__.get("_metric_id_rows", {}).get(None)
+    facts = (
+        wh.table("sequencing_qc_metrics")
+        .select("run_id", "day_id", "metric_id", numeric_value("value_number").alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+    if listed is None:
+        # More metric ids than the driver keeps: order by the id text itself.
+        rows = facts.join(ids.select("metric_id", metric_column_name("metric_label").alias("_col")), "metric_id")
+        order = F.col("metric_id")
+    else:
+        ranks = {mid: i for i, mid in enumerate(sorted(r["metric_id"] for r in listed))}
+        ranked = wh.spark.createDataFrame(
+            [(r["metric_id"], r["metric_label"], ranks[r["metric_id"]]) for r in listed],
+            "metric_id string, metric_label string, _rank int",
+        ).select("metric_id", metric_column_name("metric_label").alias("_col"), "_rank")
+        rows = facts.join(F.broadcast(ranked), "metric_id", "inner")
+        order = F.col("_rank")
+    aggs = [F.min_by("value", F.when(F.col("_col") == F.lit(c), order)).alias(c) for c in columns]
+    return rows.groupBy("run_id", "day_id").agg(*aggs)
 
 
 def runs_with_metrics(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
