@@ -351,10 +351,8 @@ def classify_run_info(wh: Warehouse, landed: DataFrame, first_wins: bool = True)
     null_fail = F.greatest(*[F.col(c).isNull() for c in ("run_id", "run_folder", "day_id", "platform_id")])
     keys = ["run_id", "day_id"]
     typed = _flag_hits(typed, wh.table("sequencing_run"), keys, "_stored")
-    inst = broadcast_if_small(wh.table("instruments").select(F.col("instrument_id").alias("_iid")).distinct())
-    chem = broadcast_if_small(
-        wh.table("sequencing_chemistry").select(F.col("sequencing_chemistry_id").alias("_cid")).distinct()
-    )
+    inst = wh.dim_distinct("instruments", F.col("instrument_id").alias("_iid"))
+    chem = wh.dim_distinct("sequencing_chemistry", F.col("sequencing_chemistry_id").alias("_cid"))
     typed = typed.join(inst, F.col("instrument_id") == F.col("_iid"), "left").join(
         chem, F.col("sequencing_chemistry_id") == F.col("_cid"), "left"
     )
@@ -409,9 +407,7 @@ def classify_run_metrics(
         typed = _flag_hits(typed, wh.table("sequencing_run"), ["run_id", "day_id"], "_parent")
     else:
         typed = typed.withColumn("_parent", F.lit(True))
-    defs = broadcast_if_small(
-        wh.table("qc_metric_definitions").select(F.col("metric_id").alias("_mid")).distinct()
-    )
+    defs = wh.dim_distinct("qc_metric_definitions", F.col("metric_id").alias("_mid"))
     typed = typed.join(defs, F.col("metric_id") == F.col("_mid"), "left")
     fk_fail = F.col("_mid").isNull() | ~F.col("_parent")
     args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)

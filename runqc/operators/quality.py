@@ -259,9 +259,9 @@ def reference_audit(wh: Warehouse) -> DataFrame:
     """Rows of stored tables that break a declared key or reference, per check (0 when clean)."""
     runs = wh.table("sequencing_run")
     metrics = wh.table("sequencing_qc_metrics")
-    inst = broadcast_if_small(wh.table("instruments").select("instrument_id").distinct())
-    chem = broadcast_if_small(wh.table("sequencing_chemistry").select("sequencing_chemistry_id").distinct())
-    defs = broadcast_if_small(wh.table("qc_metric_definitions").select("metric_id").distinct())
+    inst = wh.dim_distinct("instruments", "instrument_id")
+    chem = wh.dim_distinct("sequencing_chemistry", "sequencing_chemistry_id")
+    defs = wh.dim_distinct("qc_metric_definitions", "metric_id")
     run_keys = runs.select("run_id", "day_id").distinct()
     checks = [
         ("run_instrument", runs.where(F.col("instrument_id").isNotNull()).join(inst, "instrument_id", "left_anti")),

@@ -192,12 +192,8 @@ def check_foreign_keys(wh: Warehouse, df: DataFrame) -> DataFrame:
 
     NULL and blank references pass; unparsable dates are left to the cast check.
     """
-    inst = broadcast_if_small(
-        wh.table("instruments").select(F.col("instrument_id").alias("_iid")).distinct()
-    )
-    chem = broadcast_if_small(
-        wh.table("sequencing_chemistry").select(F.col("sequencing_chemistry_id").alias("_cid")).distinct()
-    )
+    inst = wh.dim_distinct("instruments", F.col("instrument_id").alias("_iid"))
+    chem = wh.dim_distinct("sequencing_chemistry", F.col("sequencing_chemistry_id").alias("_cid"))
     rows = df.select(
         "source_file",
         "line_no",

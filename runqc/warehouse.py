@@ -57,6 +57,7 @@ class Warehouse:
         self.path = path.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self._small: dict[str, DataFrame] = {}
+        self._fits: dict[str, bool] = {}
 
     # -- locations -----------------------------------------------------------
     def own_location(self, name: str) -> str:
@@ -97,10 +98,17 @@ class Warehouse:
             table = self.table(name)
             if size <= BROADCAST_MAX_FILE_BYTES:
                 self._small[name] = F.broadcast(table)
+                self._fits[name] = True
             else:
                 self._small[name] = broadcast_if_small(table, max_rows)
+                self._fits[name] = self._small[name] is not table
         return self._small[name]
 
+    def dim_distinct(self, name: str, *cols) -> DataFrame:
+        """Distinct values of some columns of a dimension, broadcast when the dimension is."""
+        keys = self.dim(name).select(*cols).distinct()
+        return F.broadcast(keys) if self._fits.get(name) else keys
+
     def pinned(self) -> "Warehouse":
         """A view of this warehouse whose tables are listed once and then reused.
 
