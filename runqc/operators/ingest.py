@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from runqc.functions import blank_to_null, file_directory, file_prefix
 from runqc.functions import parse_date, parse_double, parse_int
-from runqc.operators.validate import in_calendar
-from runqc.schema import PLATFORM_IDS, TABLES
+from runqc.operators.validate import in_calendar, typed_columns
+from runqc.schema import LANDING_COLUMNS, PLATFORM_IDS, TABLES
 from runqc.warehouse import Warehouse, broadcast_if_small
 
 RUN_TEXT = TABLES["sequencing_run"].columns
@@ -597,9 +597,6 @@ def classify_table_rows(wh: Warehouse, table: str, landed: DataFrame, strict: bo
     Columns the table lacks are dropped, or refused when ``strict``; columns
     the landing lacks take their defaults.
     """
-    from runqc.operators.validate import typed_columns
-    from runqc.schema import LANDING_COLUMNS
-
     spec = TABLES[table]
     extra = [c for c in landed.columns if c not in spec.columns and c not in LANDING_COLUMNS]
     if strict and extra:

@@ -9,6 +9,7 @@ passed by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from runqc.operators import activity as _activity
 from runqc.operators import density as _density
 from runqc.operators import ingest as _ingest
 from runqc.operators import metrics as _metrics
+from runqc.operators import models as _models
 from runqc.operators import protocols as _protocols
 from runqc.operators import quality as _quality
 from runqc.operators import runs as _runs
@@ -26,6 +28,7 @@ from runqc.operators import samples as _samples
 from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
+from runqc.plans import reports as _reports
 from runqc.plans import warehouse_init as _init
 from runqc.session import scratch_path
 from runqc.sources import browse as _browse
@@ -382,8 +385,6 @@ GROUP BY platform_id, run_description
 
 def run_sql(spark: SparkSession, root: str) -> DataFrame:
     """A user's parameterised SQL: runs per platform and protocol within a period."""
-    import datetime as dt
-
     return _browse.run_sql(
         _wh(spark, root),
         RUNS_IN_PERIOD_SQL,
@@ -519,26 +520,18 @@ def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports over all protocols ---------------------------------------------------------------
 def protocol_report_all(spark: SparkSession, root: str) -> DataFrame:
-    from runqc.plans import reports
-
     out = scratch_path(spark, "protocol-report")
-    return reports.protocol_report_all(_wh(spark, root), out)
+    return _reports.protocol_report_all(_wh(spark, root), out)
 
 
 # -- learned views ----------------------------------------------------------------------------
 def yield_prediction(spark: SparkSession, root: str) -> DataFrame:
-    from runqc.operators import models
-
-    return models.yield_prediction(_wh(spark, root))
+    return _models.yield_prediction(_wh(spark, root))
 
 
 def run_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from runqc.operators import models
-
-    return models.run_clusters(_wh(spark, root))
+    return _models.run_clusters(_wh(spark, root))
 
 
 def run_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    from runqc.operators import models
-
-    return models.run_anomaly_scores(_wh(spark, root))
+    return _models.run_anomaly_scores(_wh(spark, root))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runqc.functions import blank_to_null, parse_date, parse_double
+from runqc.functions import blank_to_null, numeric_value, parse_date, parse_double
 from runqc.operators.quality import utc_date
-from runqc.warehouse import Warehouse, path_exists
+from runqc.warehouse import Warehouse
 
 INFO_KIND, METRICS_KIND = "info", "metrics"
 
@@ -83,8 +83,6 @@ def landing_counts(spark: SparkSession, ledger: str) -> DataFrame:
 # -- metric alerts -------------------------------------------------------------------------
 def metric_limits(wh: Warehouse, k: float = 3.0) -> DataFrame:
     """Per metric id: mean +- ``k`` sample standard deviations of stored values (2+ values)."""
-    from runqc.functions import numeric_value
-
     return (
         wh.table("sequencing_qc_metrics")
         .select("metric_id", numeric_value("value_number").alias("v"))
@@ -153,7 +151,3 @@ def daily_runs_with_watermark(stream: DataFrame, lateness: str = "30 days") -> D
         .agg(F.count("*").alias("runs"))
         .select(F.to_date(F.col("w.start")).alias("run_day"), "instrument_id", "runs")
     )
-
-
-def ledger_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
