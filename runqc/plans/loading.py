@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runqc.operators import ingest
 from runqc.operators.validate import check_contract
-from runqc.sources.csv import read_headers, scan_csv
+from runqc.sources.csv import list_files, read_headers, scan_csv
 from runqc.warehouse import Warehouse
 
 
@@ -35,6 +35,28 @@ def load_csv(
     return ingest.load_table(wh, table, rows, strict)
 
 
+def load_drop_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """Load a drop folder: every ``*-sequencing-info.csv`` file, then the metrics files paired with it.
+
+    Files are found recursively and scanned by their own headers; a file's
+    modification time is its arrival time.  Metrics files whose info file is
+    not in the same folder under the same prefix are reported as skipped.
+    Returns the per-row outcome of :func:`runqc.operators.ingest.load_run_folder`.
+    """
+    spark = wh.spark
+    info_files = list_files(spark, folder, "*-sequencing-info.csv")
+    metric_files = list_files(spark, folder, "*-sequencing-metrics.csv")
+    info = scan_csv(spark, info_files, root=folder, with_arrival=True)
+    if metric_files:
+        metrics = scan_csv(spark, metric_files, root=folder, with_arrival=True)
+    else:
+        metrics = spark.createDataFrame(
+            [], "run_id string, day_id string, metric_id string, value_number string, "
+            "source_file string, line_no int, landed_at timestamp"
+        )
+    return ingest.load_run_folder(wh, info, metrics)
+
+
 def load_summary(outcome: DataFrame) -> DataFrame:
     """Rows read, inserted, duplicate and rejected per source file of a load."""
     return ingest.load_report(outcome.withColumn("table_name", F.lit("table")))

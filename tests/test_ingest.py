@@ -152,3 +152,33 @@ def test_contract_must_be_a_mapping(spark, bad):
     headers = spark.createDataFrame([("f.csv", ["run_id"])], "source_file string, header array<string>")
     with pytest.raises(ValueError):
         check_contract("sequencing_run", headers, bad)
+
+
+def test_drop_folder_of_csv_files_loads_runs_then_metrics(spark, scratch):
+    import os
+
+    from runqc.plans.loading import load_drop_folder
+
+    wh = _warehouse(spark, f"{scratch}/wh")
+    drop = f"{scratch}/drop"
+    os.makedirs(f"{drop}/d1", exist_ok=True)
+    os.makedirs(f"{drop}/d2", exist_ok=True)
+    header = ",".join(TABLES["sequencing_run"].columns)
+    with open(f"{drop}/d1/R9-sequencing-info.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "\nR9,/f/R9,P,2026-03-01,I1,ILLUMINA,C1,p1,p2,151,8\n")
+    with open(f"{drop}/d1/R9-sequencing-metrics.csv", "w", encoding="utf-8") as fh:
+        fh.write("run_id,day_id,metric_id,value_number\nR9,2026-03-01,Y,101.5\nR9,2026-03-01,Y,99\n")
+    with open(f"{drop}/d2/R9-sequencing-metrics.csv", "w", encoding="utf-8") as fh:
+        fh.write("run_id,day_id,metric_id,value_number\nR9,2026-03-01,Y,1\n")
+    outcome = load_drop_folder(wh, drop)
+    got = sorted((r["table_name"], r["source_file"], r["line_no"], r["status"]) for r in outcome.collect())
+    assert got == [
+        ("info", "d1/R9-sequencing-info.csv", 1, "inserted"),
+        ("metrics", "d1/R9-sequencing-metrics.csv", 1, "inserted"),
+        ("metrics", "d1/R9-sequencing-metrics.csv", 2, "duplicate"),
+        ("metrics", "d2/R9-sequencing-metrics.csv", 1, "skipped"),
+    ]
+    stored = wh.table("sequencing_qc_metrics").where(F.col("run_id") == "R9").collect()
+    assert [(r["metric_id"], r["value_number"]) for r in stored] == [("Y", 101.5)]
+    assert wh.table("sequencing_run").where(F.col("run_id") == "R9").first()["num_cycles"] == 151
+    assert load_drop_folder(wh, drop).where(F.col("status") == "inserted").count() == 0
