@@ -109,6 +109,9 @@ def metric_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
 # Largest number of distinct metric ids kept on the driver as a lookup list.
 MAX_METRIC_IDS = 10_000
 
+# Metric-id rows already read, by the files they were read from.
+_ID_ROWS: dict[tuple, tuple] = {}
+
 
 def _label_dimension(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """metric_id -> label, platform and unit, from the size-checked definitions dimension."""
@@ -135,35 +138,48 @@ def labelled_metrics(wh: Warehouse, metrics: DataFrame | None = None, mapping: d
     )
 
 
+def _metric_id_table(wh: Warehouse, mapping: dict | None = None) -> tuple[DataFrame, list | None]:
+    """The per-metric-id table, and its rows when they are few enough to keep on the driver.
+
+    The same stored files give the same ids, so the rows are reused across
+    jobs of the process; appends add part files and change the signature.
+    """
+    key = tuple(sorted((mapping or {}).items())) if mapping is not None else None
+    signature = (
+        key,
+        tuple(sorted(wh.table("sequencing_qc_metrics").inputFiles())),
+        tuple(sorted(wh.table("qc_metric_definitions").inputFiles())),
+    )
+    if signature in _ID_ROWS:
+        rows, schema = _ID_ROWS[signature]
+        return wh.spark.createDataFrame(rows, schema), rows
+    ids = (
+        wh.table("sequencing_qc_metrics")
+        .groupBy("metric_id")
+        .agg(F.max(numeric_value("value_number").isNotNull()).alias("has_value"))
+    )
+    labelled = (
+        ids.join(_label_dimension(wh, mapping), "metric_id", "left")
+        .withColumn("metric_label", F.coalesce("_label", "metric_id"))
+        .drop("_label")
+    )
+    # Metric ids form a dimension: past MAX_METRIC_IDS they stay distributed.
+    rows = labelled.limit(MAX_METRIC_IDS + 1).collect()
+    if len(rows) > MAX_METRIC_IDS:
+        return labelled, None
+    if len(_ID_ROWS) >= 64:
+        _ID_ROWS.pop(next(iter(_ID_ROWS)))
+    _ID_ROWS[signature] = (rows, labelled.schema)
+    return wh.spark.createDataFrame(rows, labelled.schema), rows
+
+
 def metric_ids(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """Every metric id found among stored rows, with its label, platform and whether it has a value.
 
     One scan of the metric id and value columns, aggregated per id before
     the shuffle, so the result is as small as the number of metric ids.
     """
-    memo = wh.__dict__.setdefault("_metric_ids", {})
-    key = tuple(sorted((mapping or {}).items())) if mapping is not None else None
-    if key not in memo:
-        ids = (
-            wh.table("sequencing_qc_metrics")
-            .groupBy("metric_id")
-            .agg(F.max(numeric_value("value_number").isNotNull()).alias("has_value"))
-        )
-        labelled = (
-            ids.join(_label_dimension(wh, mapping), "metric_id", "left")
-            .withColumn("metric_label", F.coalesce("_label", "metric_id"))
-            .drop("_label")
-        )
-        # One row per distinct metric id: metric ids form a dimension, so the
-        # rows are kept on the driver and reused by every lookup of the job.
-        # Past MAX_METRIC_IDS they stay a distributed table instead.
-        rows = labelled.limit(MAX_METRIC_IDS + 1).collect()
-        if len(rows) <= MAX_METRIC_IDS:
-            memo[key] = wh.spark.createDataFrame(rows, labelled.schema)
-            wh.__dict__.setdefault("_metric_id_rows", {})[key] = rows
-        else:
-            memo[key] = labelled
-    return memo[key]
+    return _metric_id_table(wh, mapping)[0]
 
 
 def shared_metric_ids(wh: Warehouse, key: str = "metric_label", mapping: dict | None = None) -> list[str]:
@@ -277,8 +293,7 @@ def pivot_metrics(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
     its lowest-ranked id, so no string ordering enters the aggregate.
     """
     columns = pivot_columns(wh) if columns is None else columns
-    ids = metric_ids(wh)
-    listed = wh.__dict__.get("_metric_id_rows", {}).get(None)
+    ids, listed = _metric_id_table(wh)
     facts = (
         wh.table("sequencing_qc_metrics")
         .select("run_id", "day_id", "metric_id", numeric_value("value_number").alias("value"))
