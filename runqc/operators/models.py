@@ -46,7 +46,7 @@ def yield_features(wh: Warehouse) -> DataFrame:
     return runs.join(target, ["run_id", "day_id"], "left").withColumn("held_out", held_out())
 
 
-def yield_pipeline(max_iter: int = 60, max_depth: int = 5) -> Pipeline:
+def yield_pipeline(max_iter: int = 40, max_depth: int = 3) -> Pipeline:
     """Categorical indexing and one-hot encoding, median imputation, then boosted trees."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
