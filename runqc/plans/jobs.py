@@ -133,10 +133,12 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 # -- views ---------------------------------------------------------------------
 def runs_with_instruments(spark: SparkSession, root: str) -> DataFrame:
+    """Stored runs joined to their instruments; the run's platform wins."""
     return _views.runs_with_instruments(_wh(spark, root))
 
 
 def runs_with_chemistry(spark: SparkSession, root: str) -> DataFrame:
+    """Stored runs with chemistry columns and instrument name; the model is the chemistry's."""
     return _views.runs_with_chemistry(_wh(spark, root)).select(
         "run_id", "day_id", "run_description", "platform_id", "flowcell_part_number",
         "reagent_kit_part_number", "flowcell_name", "reagent_kit_name", "instrument_model",
@@ -145,6 +147,7 @@ def runs_with_chemistry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def protocol_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored runs with the instrument's model and name, flowcell name and kit name."""
     return _views.protocol_runs(_wh(spark, root)).select(
         "run_id", "day_id", "run_description", "platform_id", "instrument_model",
         "instrument_name", "flowcell_name", "reagent_kit_name", "num_cycles", "num_samples",
@@ -152,110 +155,136 @@ def protocol_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_with_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored metric row with its definition's name, unit and platform."""
     return _views.metrics_with_definitions(_wh(spark, root))
 
 
 # -- metric labels and values ---------------------------------------------------
 def metric_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display label of every metric definition."""
     return _metrics.metric_labels(_wh(spark, root))
 
 
 def metric_platform_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One platform per metric label found among stored metric rows."""
     return _metrics.metric_platform_lookup(_wh(spark, root))
 
 
 def applicable_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform, the labels with a value that belong to it or to all platforms."""
     return _metrics.applicable_metrics(_wh(spark, root))
 
 
 def pivot_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per run and day, one column per metric label."""
     return _metrics.pivot_metrics(_wh(spark, root))
 
 
 def runs_with_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Protocol runs with their wide metric columns."""
     return _metrics.runs_with_metrics(_wh(spark, root))
 
 
 # -- protocol reports -----------------------------------------------------------
 def chemistry_metric_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per protocol, flowcell and kit: mean of each applicable metric and the run rows."""
     return _protocols.chemistry_metric_means(_wh(spark, root))
 
 
 def protocol_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per protocol: distinct runs and total samples."""
     return _protocols.protocol_totals(_wh(spark, root))
 
 
 def protocol_instrument_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per protocol: run rows per instrument name and each name's share."""
     return _protocols.protocol_instrument_share(_wh(spark, root))
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Cascading choices: protocol, instrument model, chemistry label."""
     return _protocols.filter_options(_wh(spark, root))
 
 
 def year_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last calendar year of each protocol's runs."""
     return _protocols.year_bounds(_wh(spark, root))
 
 
 def metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Time-series points per protocol run and metric label."""
     return _protocols.metric_trend(_wh(spark, root))
 
 
 # -- activity -------------------------------------------------------------------
 def platforms(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct platforms that have stored runs."""
     return _activity.platforms(_wh(spark, root))
 
 
 def activity_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and samples per year and platform, with all-year and all-platform rows."""
     return _activity.activity_totals(_wh(spark, root))
 
 
 def runs_per_protocol(spark: SparkSession, root: str) -> DataFrame:
+    """Run rows per protocol, year and platform, with all-year and all-platform rows."""
     return _activity.runs_per_protocol(_wh(spark, root))
 
 
 def runs_per_instrument(spark: SparkSession, root: str) -> DataFrame:
+    """Run rows per instrument name, year and platform, with all-year and all-platform rows."""
     return _activity.runs_per_instrument(_wh(spark, root))
 
 
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, run rows and samples per calendar month and platform."""
     return _activity.monthly_activity(_wh(spark, root))
 
 
 # -- run drill-down ----------------------------------------------------------------
 def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every run id's latest chemistry-run day and its number of days."""
     return _runs.latest_run(_wh(spark, root))
 
 
 def run_index(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (run, day) pairs numbered by run id then day, both descending."""
     return _runs.run_index(_wh(spark, root))
 
 
 def run_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Details of every run at its latest day."""
     return _runs.run_detail(_wh(spark, root))
 
 
 def run_metric_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every metric of each run's latest day, rounded half to even."""
     return _runs.run_metric_table(_wh(spark, root))
 
 
 def peer_cohort(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Chemistry runs sharing the chosen run's protocol, model and chemistry."""
     return _runs.peer_cohort(_wh(spark, root), run_id)
 
 
 def run_vs_cohort(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The chosen run's value against its cohort's density curve."""
     return _runs.run_vs_cohort(_wh(spark, root), run_id)
 
 
 def cohort_position_all_runs(spark: SparkSession, root: str) -> DataFrame:
+    """For every run and label: cohort size and share of values at or below the run's."""
     return _runs.cohort_position_all_runs(_wh(spark, root))
 
 
 def approx_cohort_position(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort share of every run and label, read off a bounded quantile sketch."""
     return _runs.approx_cohort_position(_wh(spark, root))
 
 
 def metric_density(spark: SparkSession, root: str, label: str = "Yield (Gb)", steps: int = 200) -> DataFrame:
+    """Exact kernel density of one label's values on a 200-point grid."""
     values = _metrics.metric_values(_wh(spark, root)).where(F.col("metric_label") == F.lit(label))
     return _density.kde(values, ["metric_label"], "value", steps).select(
         "grid_index", "grid_value", "density", "n", "bandwidth"
@@ -263,12 +292,14 @@ def metric_density(spark: SparkSession, root: str, label: str = "Yield (Gb)", st
 
 
 def binned_metric_density(spark: SparkSession, root: str, steps: int = 200) -> DataFrame:
+    """Kernel density of every label from linearly binned values."""
     values = _metrics.metric_values(_wh(spark, root))
     return _density.binned_kde(values, ["metric_label"], "value", steps)
 
 
 # -- samples ------------------------------------------------------------------------
 def bioinfo_analyses(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Sample analyses of one calendar year."""
     return _samples.bioinfo_analyses(_wh(spark, root), year).select(
         "sample_id", "run_id", "library_id", "day_id", "mean_coverage", "cov_20x",
         "percent_on_target_reads",
@@ -276,6 +307,7 @@ def bioinfo_analyses(spark: SparkSession, root: str, year: int = 2025) -> DataFr
 
 
 def sample_lookup(spark: SparkSession, root: str, sample_id: str = _samples.POSITIVE_CONTROL) -> DataFrame:
+    """Every analysis of one sample."""
     return _samples.sample_lookup(_wh(spark, root), sample_id).select(
         "sample_id", "run_id", "library_id", "day_id", "total_sequences", "reads_mapped",
         "mean_coverage",
@@ -283,95 +315,117 @@ def sample_lookup(spark: SparkSession, root: str, sample_id: str = _samples.POSI
 
 
 def sample_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct analysed sample ids, numbered in ascending order."""
     return _samples.sample_ids(_wh(spark, root))
 
 
 def sample_profile(spark: SparkSession, root: str, sample_id: str = _samples.POSITIVE_CONTROL) -> DataFrame:
+    """Each analysis of a sample as one row per measure, values as text."""
     return _samples.sample_profile(_wh(spark, root), sample_id)
 
 
 def coverage_series(spark: SparkSession, root: str) -> DataFrame:
+    """Day, mean coverage and on-target share of every analysis."""
     return _samples.coverage_series(_wh(spark, root))
 
 
 def concentration_series(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 100 extraction concentrations, ranked."""
     return _samples.concentration_series(_wh(spark, root), "extraction_qc", 100)
 
 
 def sample_qc_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample: extractions, libraries, analyses and latest concentrations."""
     return _samples.sample_qc_funnel(_wh(spark, root))
 
 
 def control_sample_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly coverage, on-target share and analyses of the positive control."""
     return _samples.control_sample_trend(_wh(spark, root))
 
 
 def approx_distinct_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct samples and exact analyses per year and library."""
     return _samples.approx_distinct_samples(_wh(spark, root))
 
 
 # -- legacy sequencers ---------------------------------------------------------------
 def sequencer_history(spark: SparkSession, root: str, model: str = _sequencers.DEFAULT_MODEL) -> DataFrame:
+    """Legacy wide QC of one instrument model."""
     return _sequencers.sequencer_history(_wh(spark, root), model)
 
 
 def chemistry_run_counts(spark: SparkSession, root: str, model: str = _sequencers.DEFAULT_MODEL) -> DataFrame:
+    """Legacy run rows per part-number pair of one model."""
     return _sequencers.chemistry_run_counts(_wh(spark, root), model)
 
 
 def sequencer_trend(spark: SparkSession, root: str, model: str = _sequencers.DEFAULT_MODEL) -> DataFrame:
+    """Day-ordered legacy Q30 series per part-number pair."""
     return _sequencers.sequencer_trend(_wh(spark, root), model, "q30", "instrument_name")
 
 
 def yield_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly Q30 and yield per platform, legacy beside current."""
     return _sequencers.yield_history(_wh(spark, root))
 
 
 # -- quality monitoring --------------------------------------------------------------
 def sigma_clipped_control_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Control limits per chemistry and label by repeated three-sigma trimming."""
     return _quality.sigma_clipped_control_limits(_wh(spark, root))
 
 
 def instrument_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days where an instrument's metric level shifts."""
     return _quality.instrument_change_points(_wh(spark, root))
 
 
 def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles per protocol and label."""
     return _quality.approx_metric_quantiles(_wh(spark, root))
 
 
 def metric_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per run row: expected, present and missing reporting metrics."""
     return _quality.metric_completeness(_wh(spark, root))
 
 
 def instrument_metric_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean and count of each label per instrument."""
     return _quality.instrument_metric_drift(_wh(spark, root))
 
 
 def reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows breaking a declared key or reference, per check."""
     return _quality.reference_audit(_wh(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: rows landed, late, unparsable and the largest lag."""
     return _quality.late_arrival_report(_wh(spark, root))
 
 
 # -- browsing and SQL ----------------------------------------------------------------
 def browse_table(spark: SparkSession, root: str, table: str = "extraction_qc") -> DataFrame:
+    """One allow-listed table as stored."""
     return _browse.browse_table(_wh(spark, root), table, None, 0)
 
 
 def latest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 100 stored runs, ranked."""
     return _browse.latest_rows(_wh(spark, root), "sequencing_run", 100).select(
         "rank", "run_id", "day_id", "run_description", "instrument_id", "platform_id", "num_samples"
     )
 
 
 def recent_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 200 stored metric rows with definitions, ranked."""
     return _browse.recent_metrics(_wh(spark, root), 200)
 
 
 def recent_metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Non-missing points of the most frequent metric among the newest 200 rows."""
     return _browse.recent_metric_series(_wh(spark, root), None, 200)
 
 
@@ -400,11 +454,13 @@ def _load_wh(spark: SparkSession, root: str, label: str) -> Warehouse:
 
 
 def load_run_info(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed run-info rows into a new warehouse over ``root``; outcome per row."""
     wh = _load_wh(spark, root, "load-info")
     return _ingest.info_result(_ingest.load_run_info(wh, wh.table("landed_run_info")))
 
 
 def load_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Load run-info then metric rows into a new warehouse over ``root``; outcome per metric row."""
     wh = _load_wh(spark, root, "load-metrics")
     _ingest.load_run_info(wh, wh.table("landed_run_info"))
     return _ingest.metrics_result(_ingest.load_run_metrics(wh, wh.table("landed_run_metrics")))
@@ -415,10 +471,12 @@ def _folder_load(wh: Warehouse) -> DataFrame:
 
 
 def load_run_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed info and paired metrics rows; outcome per landed row."""
     return _folder_load(_load_wh(spark, root, "load-folder"))
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file of a folder load: rows read and rows per status."""
     return _ingest.load_report(_folder_load(_load_wh(spark, root, "load-report")))
 
 
@@ -431,17 +489,20 @@ def idempotent_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected landed row with its raw run id, day and reason."""
     wh = _load_wh(spark, root, "quarantine")
     _folder_load(wh)
     return _ingest.quarantine(wh)
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Stored runs after merging the typed landed runs (stored rows win)."""
     wh = _wh(spark, root)
     return _ingest.insert_if_absent(wh, wh.table("landed_run_info"))
 
 
 def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create missing tables with seeds over ``root``; rows per table."""
     return _init.init_warehouse(_load_wh(spark, root, "init"))
 
 
@@ -454,14 +515,17 @@ def calendar_days(spark: SparkSession, root: str) -> DataFrame:
 
 # -- validation of landed rows ----------------------------------------------------------
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Landed run rows reduced to the run table's columns."""
     return _validate.conform_columns(_wh(spark, root).table("landed_run_info"), "sequencing_run")
 
 
 def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Landed metric rows with empty strings read as NULL."""
     return _validate.blank_to_null(_wh(spark, root).table("landed_run_metrics"))
 
 
 def cast_to_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Landed run text parsed to stored types, with the columns that failed."""
     landed = _wh(spark, root).table("landed_run_info")
     return _validate.cast_to_schema(landed, "sequencing_run").select(
         "source_file", "line_no", "day_id", "num_cycles", "num_samples", "bad_columns"
@@ -469,10 +533,12 @@ def cast_to_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Landed run rows missing a required column."""
     return _validate.check_not_null(_wh(spark, root).table("landed_run_info"))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Landed run rows with an unknown reference or a date outside the calendar."""
     wh = _wh(spark, root)
     return _validate.check_foreign_keys(wh, wh.table("landed_run_info"))
 
@@ -520,18 +586,22 @@ def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports over all protocols ---------------------------------------------------------------
 def protocol_report_all(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, instrument shares and chemistry means of every protocol, written as three tables."""
     out = scratch_path(spark, "protocol-report")
     return _reports.protocol_report_all(_wh(spark, root), out)
 
 
 # -- learned views ----------------------------------------------------------------------------
 def yield_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted yield of every run, trained outside a held-out fifth."""
     return _models.yield_prediction(_wh(spark, root))
 
 
 def run_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means clusters of each platform's runs by metric profile."""
     return _models.run_clusters(_wh(spark, root))
 
 
 def run_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust anomaly score of every run, ranked."""
     return _models.run_anomaly_scores(_wh(spark, root))
