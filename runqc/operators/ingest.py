@@ -580,7 +580,8 @@ def insert_if_absent(wh: Warehouse, landed: DataFrame) -> DataFrame:
         & F.col("platform_id").isNotNull()
     )
     stored = wh.table("sequencing_run")
-    fresh = ok.join(stored.select("run_id", "day_id"), ["run_id", "day_id"], "left_anti")
+    # Stored keys are probed with the landing's keys, not shuffled whole.
+    fresh = _flag_hits(ok, stored, ["run_id", "day_id"], "_stored").where(~F.col("_stored"))
     first = fresh.groupBy("run_id", "day_id").agg(
         F.min_by(F.struct(*RUN_TEXT), F.struct("source_file", "line_no")).alias("_r")
     )
