@@ -7,11 +7,12 @@ import os
 import re
 import struct
 from collections.abc import Callable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Pieces whose ids a task remembers, and the longest piece worth remembering.
-CACHED_PIECES = 1_000_000
+# Pieces whose ids a worker remembers, and the longest piece worth remembering.
+CACHED_PIECES = 600_000
 CACHED_LENGTH = 48
 
 # White space as the byte-level splitter of the library knows it, and Latin letters.
@@ -38,11 +39,13 @@ def _cuts_at_pieces(spec: dict) -> bool:
     return bool(plain) and not spec.get("normalizer")
 
 
+@lru_cache(maxsize=2)
 def encoder(content: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to their ids, as little-endian unsigned 32-bit integers.
 
     No special tokens are added; null counts as empty.  For byte-level
-    tokenizers each distinct piece of text is encoded once and remembered.
+    tokenizers the ids of frequent pieces are remembered, also by later tasks of
+    the same worker.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
@@ -54,15 +57,12 @@ def encoder(content: str) -> Callable[[list[str | None]], list[bytes]]:
 
     def encode_pieces(texts: list[str | None]) -> list[bytes]:
         pieces = [_PIECES.findall(t or "") for t in texts]
-        new = list({p for line in pieces for p in line if p not in known})
-        ids = dict(zip(new, encode(new), strict=True))
-        if len(known) + len(new) > CACHED_PIECES:
-            ids |= {p: known[p] for line in pieces for p in line if p in known}
-            known.clear()
-        known.update(ids)
+        new = list(set().union(*pieces).difference(known))
+        known.update(zip(new, encode(new), strict=True))
         result = [b"".join(map(known.__getitem__, line)) for line in pieces]
+        full = len(known) > CACHED_PIECES
         for piece in new:
-            if len(piece) > CACHED_LENGTH:
+            if full or len(piece) > CACHED_LENGTH:
                 del known[piece]
         return result
 
