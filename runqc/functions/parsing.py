@@ -58,8 +58,8 @@ def parse_double(c) -> Column:
 
 
 def numeric_value(c) -> Column:
-    """NaN read as missing, so aggregates skip it."""
-    c = _as_col(c).cast("double")
+    """NaN and text that is no number read as missing, so aggregates skip them."""
+    c = _as_col(c).try_cast("double")
     return F.nanvl(c, F.lit(None).cast("double"))
 
 

@@ -30,7 +30,7 @@ from runqc.functions import blank_to_null, file_directory, file_prefix
 from runqc.functions import parse_date, parse_double, parse_int
 from runqc.operators.validate import in_calendar, typed_columns
 from runqc.schema import LANDING_COLUMNS, PLATFORM_IDS, TABLES
-from runqc.warehouse import Warehouse, broadcast_if_small
+from runqc.warehouse import Warehouse, path_exists, broadcast_if_small
 
 RUN_TEXT = TABLES["sequencing_run"].columns
 METRIC_TEXT = TABLES["sequencing_qc_metrics"].columns
@@ -456,7 +456,16 @@ def write_quarantine(wh: Warehouse, staged: DataFrame, table: str, text_cols: li
         "reason",
         "landed_at",
     )
-    rejected.write.mode("append").parquet(wh.own_location(table))
+    append_rejected(wh, table, rejected)
+
+
+def append_rejected(wh: Warehouse, table: str, rejected: DataFrame) -> None:
+    """Append rejected rows, but for those stored already by an earlier load of the same file line."""
+    path = wh.own_location(table)
+    if path_exists(wh.spark, path):
+        stored = wh.spark.read.parquet(path).select("source_file", "line_no")
+        rejected = rejected.join(stored, ["source_file", "line_no"], "left_anti").select(rejected.columns)
+    rejected.write.mode("append").parquet(path)
 
 
 def info_result(staged: DataFrame) -> DataFrame:
@@ -663,5 +672,5 @@ def load_table(wh: Warehouse, table: str, landed: DataFrame, strict: bool = Fals
     rejected = staged.where(F.col("status") == "rejected").select(
         "source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in raw], "reason"
     )
-    rejected.write.mode("append").parquet(wh.own_location(f"rejected_{table}"))
+    append_rejected(wh, f"rejected_{table}", rejected)
     return staged.select("source_file", "line_no", "status", "reason")

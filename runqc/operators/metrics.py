@@ -109,9 +109,6 @@ def metric_labels(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
 # Largest number of distinct metric ids kept on the driver as a lookup list.
 MAX_METRIC_IDS = 10_000
 
-# Metric-id rows already read, by the files they were read from.
-_ID_ROWS: dict[tuple, tuple] = {}
-
 
 def _label_dimension(wh: Warehouse, mapping: dict | None = None) -> DataFrame:
     """metric_id -> label, platform and unit, from the size-checked definitions dimension."""
@@ -141,17 +138,12 @@ def labelled_metrics(wh: Warehouse, metrics: DataFrame | None = None, mapping: d
 def _metric_id_table(wh: Warehouse, mapping: dict | None = None) -> tuple[DataFrame, list | None]:
     """The per-metric-id table, and its rows when they are few enough to keep on the driver.
 
-    The same stored files give the same ids, so the rows are reused across
-    jobs of the process; appends add part files and change the signature.
+    A pinned warehouse reads them once per mapping and keeps them with itself.
     """
-    key = tuple(sorted((mapping or {}).items())) if mapping is not None else None
-    signature = (
-        key,
-        tuple(sorted(wh.table("sequencing_qc_metrics").inputFiles())),
-        tuple(sorted(wh.table("qc_metric_definitions").inputFiles())),
-    )
-    if signature in _ID_ROWS:
-        rows, schema = _ID_ROWS[signature]
+    kept = {} if wh.lookups is None else wh.lookups
+    key = ("metric ids", None if mapping is None else tuple(sorted(mapping.items())))
+    if key in kept:
+        rows, schema = kept[key]
         return wh.spark.createDataFrame(rows, schema), rows
     ids = (
         wh.table("sequencing_qc_metrics")
@@ -167,9 +159,7 @@ def _metric_id_table(wh: Warehouse, mapping: dict | None = None) -> tuple[DataFr
     rows = labelled.limit(MAX_METRIC_IDS + 1).collect()
     if len(rows) > MAX_METRIC_IDS:
         return labelled, None
-    if len(_ID_ROWS) >= 64:
-        _ID_ROWS.pop(next(iter(_ID_ROWS)))
-    _ID_ROWS[signature] = (rows, labelled.schema)
+    kept[key] = (rows, labelled.schema)
     return wh.spark.createDataFrame(rows, labelled.schema), rows
 
 

@@ -131,12 +131,13 @@ def approx_metric_quantiles(wh: Warehouse, accuracy: int = APPROX_METRIC_QUANTIL
     )
 
 
-def sigma_clipped_control_limits(wh: Warehouse, k: float = 3.0, max_passes: int = 50) -> DataFrame:
+def sigma_clipped_control_limits(wh: Warehouse, k: float = 3.0) -> DataFrame:
     """Control limits per chemistry and label by repeated ``k``-sigma trimming.
 
     Each pass computes mean and sample standard deviation of the values still
     kept and drops those further than ``k`` sd from the mean; a group stops
-    when a pass drops nothing or fewer than 3 values remain.  The kept set is
+    when a pass drops nothing, fewer than 3 values remain or all of them are
+    equal.  The kept set is
     always the values inside the intersection of the earlier limits, so the
     only state carried between passes is one small row per group; every pass
     is one distributed aggregate over the values.
@@ -160,9 +161,9 @@ def sigma_clipped_control_limits(wh: Warehouse, k: float = 3.0, max_passes: int
         for key, row in current.items()
     }
     schema = "sequencing_chemistry_id string, metric_label string, lo double, hi double"
-    for _ in range(max_passes):
+    while True:
         for s in state.values():
-            if s["sd"] is None:
+            if not s["sd"]:
                 s["done"] = True
             if not s["done"]:
                 lo, hi = s["mean"] - k * s["sd"], s["mean"] + k * s["sd"]
@@ -173,9 +174,13 @@ def sigma_clipped_control_limits(wh: Warehouse, k: float = 3.0, max_passes: int
             break
         bounds = F.broadcast(spark.createDataFrame(active, schema))
         kept = values.join(bounds, groups, "inner").where(F.col("value").between(F.col("lo"), F.col("hi")))
-        for r in stats(kept).collect():
-            key = (r["sequencing_chemistry_id"], r["metric_label"])
-            s = state[key]
+        passed = {(r["sequencing_chemistry_id"], r["metric_label"]): r for r in stats(kept).collect()}
+        for key in [a[:2] for a in active]:
+            s, r = state[key], passed.get(key)
+            if r is None:
+                # Rounding put the limits beside equal values: nothing is an outlier.
+                s["done"] = True
+                continue
             if r["n"] == s["n"]:
                 s["done"] = True
                 continue
@@ -285,10 +290,10 @@ def reference_audit(wh: Warehouse) -> DataFrame:
 
 
 def _segment(days: np.ndarray, means: np.ndarray, weights: np.ndarray, min_size: int, min_gain: float,
-             depth: int, found: list) -> None:
+             found: list) -> None:
     """Binary segmentation of a weighted series: split where the weighted SSE drops most."""
     n = len(means)
-    if depth == 0 or n < 2 * min_size:
+    if n < 2 * min_size:
         return
     w = weights
     cw = np.cumsum(w)
@@ -316,13 +321,11 @@ def _segment(days: np.ndarray, means: np.ndarray, weights: np.ndarray, min_size:
     if best / total_sse < min_gain or z < 4.0:
         return
     found.append((days[best_i], float(left_mean), float(right_mean), float(z)))
-    _segment(days[:best_i], means[:best_i], weights[:best_i], min_size, min_gain, depth - 1, found)
-    _segment(days[best_i:], means[best_i:], weights[best_i:], min_size, min_gain, depth - 1, found)
+    _segment(days[:best_i], means[:best_i], weights[:best_i], min_size, min_gain, found)
+    _segment(days[best_i:], means[best_i:], weights[best_i:], min_size, min_gain, found)
 
 
-def instrument_change_points(
-    wh: Warehouse, min_days: int = 10, min_gain: float = 0.05, max_depth: int = 4
-) -> DataFrame:
+def instrument_change_points(wh: Warehouse, min_days: int = 10, min_gain: float = 0.05) -> DataFrame:
     """Days where an instrument's metric level shifts, by binary segmentation.
 
     Values are first reduced to one weighted mean per (instrument, label,
@@ -348,7 +351,6 @@ def instrument_change_points(
             pdf["weight"].to_numpy(dtype=float),
             min_days,
             min_gain,
-            max_depth,
             found,
         )
         return pd.DataFrame(

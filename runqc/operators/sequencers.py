@@ -69,8 +69,8 @@ FROM allrows GROUP BY ALL
 
 
 def sequencer_history(wh: Warehouse, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Legacy QC of one instrument model with instrument name and protocol."""
-    return _history(wh, model).select(
+    """Legacy QC of one instrument model with instrument name and protocol, oldest first."""
+    return _history(wh, model).orderBy("day_id", "run_id").select(
         "run_id",
         "day_id",
         "instrument_name",

@@ -56,6 +56,8 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        # Small lookups of a fixed snapshot; a warehouse that sees appends keeps none.
+        self.lookups: dict | None = None
         self._small: dict[str, DataFrame] = {}
         self._fits: dict[str, bool] = {}
 
@@ -144,6 +146,7 @@ class _PinnedWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         super().__init__(spark, path, base)
         self._tables: dict[str, DataFrame] = {}
+        self.lookups = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
