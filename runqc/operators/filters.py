@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runqc.functions import chemistry_label
+from runqc.warehouse import Warehouse
 
 
 def filter_year(df: DataFrame, year: int | str | None = None, column: str = "day_id") -> DataFrame:
@@ -52,3 +53,30 @@ def filter_chemistry(df: DataFrame, label: str | None = None) -> DataFrame:
     if label is None:
         return df
     return df.where(chemistry_label() == F.lit(label))
+
+
+def select_runs(
+    wh: Warehouse,
+    year: int | str | None = None,
+    years: tuple[int, int] | None = None,
+    platform: str | None = None,
+    protocol: str | None = None,
+    model: str | None = None,
+    chemistry: str | None = None,
+) -> DataFrame:
+    """Stored runs narrowed to a selection; every report over runs accepts the result.
+
+    Year, platform and protocol are stored columns, so their filters reach the
+    scan.  ``model`` is the instrument's and ``chemistry`` is a
+    ``"<flowcell> + <kit>"`` label; both are looked up in their small tables.
+    """
+    runs = filter_protocol(filter_platform(filter_year(wh.table("sequencing_run"), year), platform), protocol)
+    if years is not None:
+        runs = filter_year_range(runs, *years)
+    if model is not None:
+        instruments = filter_instrument_model(wh.dim("instruments"), model).select("instrument_id")
+        runs = runs.join(instruments, "instrument_id", "left_semi")
+    if chemistry is not None:
+        kits = filter_chemistry(wh.dim("sequencing_chemistry"), chemistry).select("sequencing_chemistry_id")
+        runs = runs.join(kits, "sequencing_chemistry_id", "left_semi")
+    return runs

@@ -292,9 +292,7 @@ def _flag_hits(rows: DataFrame, stored_keys: DataFrame, keys: list[str], flag: s
     The landing's distinct keys are semi-joined to the stored keys (the
     landing side broadcast when its size allows), and only the hits come back.
     """
-    probe = rows.select(*keys).where(
-        F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
-    ).distinct()
+    probe = rows.select(*keys).where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).distinct()
     hits = stored_keys.select(*keys).join(broadcast_if_small(probe), keys, "left_semi").distinct()
     hits = hits.withColumn(flag, F.lit(True))
     return rows.join(hits, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -564,8 +562,9 @@ def insert_if_absent(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Stored runs after merging typed landed rows: stored rows win, then the first landed row per key.
 
     Incoming rows are those whose fields all parse and whose required columns
-    are present; no reference check.  Nothing is written; the merged table is
-    returned.  Merging the same input twice gives the same table.
+    are present; no reference check.  New rows are appended to the stored runs,
+    which never change, and the whole table is returned.  Merging the same
+    input again appends nothing.
     """
     text = landed.select("source_file", "line_no", *[blank_to_null(c).alias(c) for c in RUN_TEXT])
     typed = text.select(
@@ -594,7 +593,8 @@ def insert_if_absent(wh: Warehouse, landed: DataFrame) -> DataFrame:
     first = fresh.groupBy("run_id", "day_id").agg(
         F.min_by(F.struct(*RUN_TEXT), F.struct("source_file", "line_no")).alias("_r")
     )
-    return stored.unionByName(first.select("_r.*"))
+    wh.append("sequencing_run", first.select("_r.*"))
+    return wh.table("sequencing_run")
 
 
 def classify_table_rows(wh: Warehouse, table: str, landed: DataFrame, strict: bool = False) -> DataFrame:

@@ -203,14 +203,19 @@ def peer_cohort(wh: Warehouse, run_id: str | DataFrame | None = None) -> DataFra
     return chemistry_runs(wh).join(F.broadcast(key), COHORT_KEY, "left_semi").select("run_id", "day_id")
 
 
-def run_vs_cohort(wh: Warehouse, run_id: str | DataFrame | None = None, steps: int = 200) -> DataFrame:
+def run_vs_cohort(
+    wh: Warehouse, run_id: str | DataFrame | None = None, steps: int = 200, metric: str | None = None
+) -> DataFrame:
     """The cohort's density curve of one metric, with the run's own value and n.
 
-    The metric is the lowest label with a value on the run's latest day.  No
-    rows when the run lacks it or fewer than two cohort values exist.
+    ``metric`` is a metric label; by default, the lowest one with a value on the
+    run's latest day.  No rows when the run lacks it or fewer than two cohort
+    values exist.
     """
     chosen = _chosen_rows(wh, run_id).select("run_id", "day_id", *COHORT_KEY)
     values = metric_values(wh)
+    if metric is not None:
+        values = values.where(F.col("metric_label") == F.lit(metric))
     own = (
         values.join(F.broadcast(chosen.select("run_id", "day_id")), ["run_id", "day_id"], "inner")
         .groupBy()

@@ -28,6 +28,7 @@ from runqc.operators import samples as _samples
 from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
+from runqc.operators.filters import select_runs as _select_runs
 from runqc.plans import reports as _reports
 from runqc.plans import warehouse_init as _init
 from runqc.session import scratch_path
@@ -186,34 +187,41 @@ def runs_with_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- protocol reports -----------------------------------------------------------
-def chemistry_metric_means(spark: SparkSession, root: str) -> DataFrame:
+# Each takes the keywords of ``select_runs`` to narrow it to one selection.
+def chemistry_metric_means(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Per protocol, flowcell and kit: mean of each applicable metric and the run rows."""
-    return _protocols.chemistry_metric_means(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.chemistry_metric_means(wh, _select_runs(wh, **selection))
 
 
-def protocol_totals(spark: SparkSession, root: str) -> DataFrame:
+def protocol_totals(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Per protocol: distinct runs and total samples."""
-    return _protocols.protocol_totals(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.protocol_totals(wh, _select_runs(wh, **selection))
 
 
-def protocol_instrument_share(spark: SparkSession, root: str) -> DataFrame:
+def protocol_instrument_share(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Per protocol: run rows per instrument name and each name's share."""
-    return _protocols.protocol_instrument_share(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.protocol_instrument_share(wh, _select_runs(wh, **selection))
 
 
-def filter_options(spark: SparkSession, root: str) -> DataFrame:
+def filter_options(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Cascading choices: protocol, instrument model, chemistry label."""
-    return _protocols.filter_options(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.filter_options(wh, _select_runs(wh, **selection))
 
 
-def year_bounds(spark: SparkSession, root: str) -> DataFrame:
+def year_bounds(spark: SparkSession, root: str, **selection) -> DataFrame:
     """First and last calendar year of each protocol's runs."""
-    return _protocols.year_bounds(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.year_bounds(wh, _select_runs(wh, **selection))
 
 
-def metric_trend(spark: SparkSession, root: str) -> DataFrame:
+def metric_trend(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Time-series points per protocol run and metric label."""
-    return _protocols.metric_trend(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _protocols.metric_trend(wh, _select_runs(wh, **selection))
 
 
 # -- activity -------------------------------------------------------------------
@@ -268,9 +276,11 @@ def peer_cohort(spark: SparkSession, root: str, run_id: str | None = None) -> Da
     return _runs.peer_cohort(_wh(spark, root), run_id)
 
 
-def run_vs_cohort(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """The chosen run's value against its cohort's density curve."""
-    return _runs.run_vs_cohort(_wh(spark, root), run_id)
+def run_vs_cohort(
+    spark: SparkSession, root: str, run_id: str | None = None, metric: str | None = None
+) -> DataFrame:
+    """The chosen run's value of a metric label against its cohort's density curve."""
+    return _runs.run_vs_cohort(_wh(spark, root), run_id, metric=metric)
 
 
 def cohort_position_all_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -496,8 +506,8 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Stored runs after merging the typed landed runs (stored rows win)."""
-    wh = _wh(spark, root)
+    """Stored runs after merging the typed landed runs into a new warehouse over ``root`` (stored rows win)."""
+    wh = _load_wh(spark, root, "merge-runs")
     return _ingest.insert_if_absent(wh, wh.table("landed_run_info"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runqc.operators import ingest
@@ -11,25 +13,35 @@ from runqc.sources.csv import list_files, read_headers, scan_csv
 from runqc.warehouse import Warehouse
 
 
+def read_contract(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The load contract of a JSON file: an object of table names and lists of required headers."""
+    contract = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    if not isinstance(contract, dict):
+        raise ValueError(f"{path} must hold a JSON object of table names and header lists")
+    return contract
+
+
 def load_csv(
     wh: Warehouse,
     table: str,
     paths: list[str],
-    contract: dict | None = None,
+    contract: dict | str | None = None,
     strict: bool = False,
     root: str | None = None,
 ) -> DataFrame:
     """Check the load contract of every file, then scan and load them into ``table``.
 
-    Any file failing its contract refuses the whole load with a ``ValueError``
-    naming the files and verdicts; nothing is written then.  Returns the
-    per-row outcome of the load.
+    ``contract`` is a mapping or the path of a JSON file.  Any file failing it
+    refuses the whole load with a ``ValueError`` naming the files and verdicts;
+    nothing is written then.  Returns the per-row outcome of the load.
     """
     spark = wh.spark
+    if isinstance(contract, str):
+        contract = read_contract(spark, contract)
     verdicts = check_contract(table, read_headers(spark, paths), contract, strict)
     bad = verdicts.where(F.col("verdict") != "ok").select("source_file", "verdict").collect()
     if bad:
-        listed = "; ".join(f"{r['source_file']}: {r['verdict']}" for r in bad[:20])
+        listed = "; ".join(f"{r['source_file']}: {r['verdict']}" for r in bad)
         raise ValueError(f"load of {table} refused: {listed}")
     rows = scan_csv(spark, paths, root=root)
     return ingest.load_table(wh, table, rows, strict)
@@ -46,15 +58,15 @@ def load_drop_folder(wh: Warehouse, folder: str) -> DataFrame:
     spark = wh.spark
     info_files = list_files(spark, folder, "*-sequencing-info.csv")
     metric_files = list_files(spark, folder, "*-sequencing-metrics.csv")
-    info = scan_csv(spark, info_files, root=folder, with_arrival=True)
-    if metric_files:
-        metrics = scan_csv(spark, metric_files, root=folder, with_arrival=True)
-    else:
-        metrics = spark.createDataFrame(
-            [], "run_id string, day_id string, metric_id string, value_number string, "
-            "source_file string, line_no int, landed_at timestamp"
-        )
-    return ingest.load_run_folder(wh, info, metrics)
+
+    def scan(files: list[str], columns: list[str]) -> DataFrame:
+        if files:
+            return scan_csv(spark, files, root=folder, with_arrival=True)
+        text = "".join(f"{c} string, " for c in columns)
+        return spark.createDataFrame([], f"{text}source_file string, line_no int, landed_at timestamp")
+
+    info = scan(info_files, ingest.RUN_TEXT)
+    return ingest.load_run_folder(wh, info, scan(metric_files, ingest.METRIC_TEXT))
 
 
 def load_summary(outcome: DataFrame) -> DataFrame:

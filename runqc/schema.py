@@ -293,9 +293,16 @@ LOAD_ORDER = (
     "sequencing_qc",
 )
 
-# The load contract: per table, the headers a CSV file must carry.
-LOAD_CONTRACT = {
-    name: list(spec.columns) for name, spec in TABLES.items()
+# The load contract: per table, the headers a CSV file must carry.  All columns
+# are asked for, but for the tables that may leave some out.
+LOAD_CONTRACT = {name: list(spec.columns) for name, spec in TABLES.items()} | {
+    "samples": ["sample_id", "sex", "virtual_panel"],
+    "runs": ["run_id", "run_description", "run_type"],
+    "instruments": ["instrument_id", "instrument_name", "instrument_type"],
+    "library": ["library_id", "library_name", "library_version", "library_type"],
+    "protocols": ["protocol_id", "protocol_name", "protocol_type", "version", "description"],
+    "extraction_qc": ["sample_id", "day_id", "concentration", "a260_a280_ratio", "a260_a230_ratio"],
+    "library_qc": ["sample_id", "library_id", "day_id", "concentration", "fragment_size"],
 }
 
 # Measure columns of a sample analysis, in table order.

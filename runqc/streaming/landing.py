@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from runqc.functions import blank_to_null, numeric_value, parse_date, parse_double
 from runqc.operators.quality import utc_date
-from runqc.warehouse import Warehouse
+from runqc.session import checkpointed
+from runqc.warehouse import Warehouse, broadcast_if_small
 
 INFO_KIND, METRICS_KIND = "info", "metrics"
 
@@ -82,8 +83,12 @@ def landing_counts(spark: SparkSession, ledger: str) -> DataFrame:
 
 # -- metric alerts -------------------------------------------------------------------------
 def metric_limits(wh: Warehouse, k: float = 3.0) -> DataFrame:
-    """Per metric id: mean +- ``k`` sample standard deviations of stored values (2+ values)."""
-    return (
+    """Per metric id: mean +- ``k`` sample standard deviations of stored values (2+ values).
+
+    The limits are written once, so a stream that joins them does not read the
+    stored values again in every micro-batch.
+    """
+    limits = (
         wh.table("sequencing_qc_metrics")
         .select("metric_id", numeric_value("value_number").alias("v"))
         .where(F.col("v").isNotNull())
@@ -96,6 +101,7 @@ def metric_limits(wh: Warehouse, k: float = 3.0) -> DataFrame:
             (F.col("_m") + F.lit(k) * F.col("_s")).alias("upper"),
         )
     )
+    return checkpointed(limits, "metric-limits")
 
 
 METRIC_ALERTS_SQL_TEMPLATE = """
@@ -126,14 +132,14 @@ def metric_alerts(stream: DataFrame, limits: DataFrame) -> DataFrame:
         parse_double(blank_to_null("value_number")).alias("value"),
         "landed_at",
     ).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return parsed.join(F.broadcast(limits), "metric_id", "inner").where(
+    return parsed.join(broadcast_if_small(limits), "metric_id", "inner").where(
         (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
     ).select("source_file", "line_no", "run_id", "metric_id", "value", "lower", "upper", "landed_at")
 
 
 # -- runs per instrument and day, with a lateness limit ----------------------------------------
 def daily_runs_with_watermark(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Runs per instrument per run day from landed info rows, event time being the run day.
+    """Distinct run ids per instrument per run day from landed info rows, event time being the run day.
 
     The watermark is the latest run day seen minus ``lateness``.  A row
     arriving in a micro-batch after the watermark has passed its day is
@@ -144,10 +150,11 @@ def daily_runs_with_watermark(stream: DataFrame, lateness: str = "30 days") -> D
         blank_to_null("instrument_id").alias("instrument_id"),
         blank_to_null("run_id").alias("run_id"),
         parse_date(blank_to_null("day_id")).cast("timestamp").alias("run_time"),
-    ).where(F.col("run_time").isNotNull())
+    ).where(F.col("run_time").isNotNull() & F.col("run_id").isNotNull())
     return (
         rows.withWatermark("run_time", lateness)
-        .groupBy(F.window("run_time", "1 day").alias("w"), "instrument_id")
+        .dropDuplicates(["run_time", "instrument_id", "run_id"])
+        .groupBy("run_time", "instrument_id")
         .agg(F.count("*").alias("runs"))
-        .select(F.to_date(F.col("w.start")).alias("run_day"), "instrument_id", "runs")
+        .select(F.to_date("run_time").alias("run_day"), "instrument_id", "runs")
     )

@@ -143,6 +143,9 @@ def test_insert_if_absent_keeps_stored_rows(spark, scratch):
     # References are not checked here, only types and required columns.
     assert ("R5", dt.date(2026, 2, 5)) in rows and ("R6", dt.date(2019, 12, 31)) in rows
     assert ("R2", None) not in rows and not any(k[0] in ("R3", "R4") for k in rows)
+    # The new rows are stored, and merging them again adds none.
+    assert wh.table("sequencing_run").count() == len(rows)
+    assert ingest.insert_if_absent(wh, _info(spark)).count() == len(rows)
 
 
 @pytest.mark.parametrize("bad", [["not", "a", "dict"]])
@@ -182,3 +185,35 @@ def test_drop_folder_of_csv_files_loads_runs_then_metrics(spark, scratch):
     assert [(r["metric_id"], r["value_number"]) for r in stored] == [("Y", 101.5)]
     assert wh.table("sequencing_run").where(F.col("run_id") == "R9").first()["num_cycles"] == 151
     assert load_drop_folder(wh, drop).where(F.col("status") == "inserted").count() == 0
+
+
+def test_drop_folder_without_info_files_skips_its_metrics(spark, scratch):
+    import os
+
+    from runqc.plans.loading import load_drop_folder
+
+    wh = _warehouse(spark, f"{scratch}/wh")
+    os.makedirs(f"{scratch}/drop")
+    with open(f"{scratch}/drop/R9-sequencing-metrics.csv", "w", encoding="utf-8") as fh:
+        fh.write("run_id,day_id,metric_id,value_number\nR9,2026-03-01,Y,1\n")
+    outcome = load_drop_folder(wh, f"{scratch}/drop").collect()
+    assert [(r["table_name"], r["line_no"], r["status"]) for r in outcome] == [("metrics", 1, "skipped")]
+
+
+def test_csv_load_needs_only_the_headers_of_its_contract(spark, scratch):
+    import json
+
+    from runqc.plans.loading import load_csv
+
+    wh = _warehouse(spark, f"{scratch}/wh")
+    path, contract = f"{scratch}/instruments.csv", f"{scratch}/contract.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("instrument_id,instrument_name,instrument_type\nI2,Seq two,t\n")
+    with open(contract, "w", encoding="utf-8") as fh:
+        json.dump({"instruments": ["instrument_id", "platform_id"]}, fh)
+    with pytest.raises(ValueError, match="missing_headers"):
+        load_csv(wh, "instruments", [path], contract)
+    with pytest.raises(ValueError, match="table_not_in_contract"):
+        load_csv(wh, "runs", [path], contract)
+    assert [r["status"] for r in load_csv(wh, "instruments", [path]).collect()] == ["inserted"]
+    assert {r["instrument_id"] for r in wh.table("instruments").collect()} == {"I1", "I2"}

@@ -71,3 +71,41 @@ def test_watermark_drops_rows_later_than_the_limit(spark, scratch):
     # passed 2026-08-01, so it is dropped.
     assert counts[dt.date(2026, 8, 1)] == 2
     assert counts[dt.date(2026, 9, 19)] == 1 and counts[dt.date(2026, 9, 20)] == 1
+
+
+def test_daily_runs_count_a_run_once_on_its_own_day(spark, scratch):
+    t = dt.datetime(2026, 9, 1)
+    _drop(spark, f"{scratch}/in", [_row("R1", "2026-01-02", "I1", "a.csv", n, t) for n in (1, 2)], "1")
+    _drop(spark, f"{scratch}/in", [_row("R1", "2026-01-02", "I1", "b.csv", 1, t), _row("", "2026-01-02", "I1", "b.csv", 2, t)], "2")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        query = (
+            landing.daily_runs_with_watermark(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda df, i: landing._write_batch(df, f"{scratch}/out", i))
+            .option("checkpointLocation", f"{scratch}/progress")
+            .start()
+        )
+        landing.run_until_caught_up(query)
+        got = {(r["run_day"], r["instrument_id"], r["runs"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {(dt.date(2026, 1, 2), "I1", 1)}
+
+
+def test_alerts_lie_outside_the_stored_limits(spark, scratch):
+    from runqc.schema import TABLES
+    from runqc.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stored = [(f"R{i}", dt.date(2026, 1, 1), "Y", 10.0 + i % 2) for i in range(20)]
+    wh.create("sequencing_qc_metrics", spark.createDataFrame(stored, TABLES["sequencing_qc_metrics"].schema))
+    landed = spark.createDataFrame(
+        [("a.csv", i, "R", "Y", v, dt.datetime(2026, 9, 1)) for i, v in enumerate(["10", "13", "", "x", "7"])],
+        "source_file string, line_no int, run_id string, metric_id string, value_number string, landed_at timestamp",
+    )
+    limits = landing.metric_limits(wh)
+    assert "sequencing_qc_metrics" not in "".join(limits.inputFiles())
+    assert {r["line_no"] for r in landing.metric_alerts(landed, limits).collect()} == {1, 4}
