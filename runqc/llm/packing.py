@@ -45,10 +45,9 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
         encode, next_id = encoder(tokenizer), TaskContext.get().partitionId() << _TASK_SHIFT
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                doc_ids, keys, texts = (c.to_pylist() for c in batch.slice(at, 1000).columns)
                 rows = []
-                for doc_id, key, ids in zip(doc_ids, keys, encode(texts), strict=True):
-                    ids += end
+                for doc_id, key, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns), strict=True):
+                    ids = encode(text) + end
                     for i in range(0, len(ids), 4 * window):
                         part = ids[i : i + 4 * window]
                         rows.append((next_id, doc_id, key, i // 4, len(part) // 4, len(ids) // 4, part))

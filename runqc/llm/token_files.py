@@ -31,8 +31,9 @@ from runqc.llm.tokens import encoder
 MAX_BITS = 16
 BLOCK_IDS = 128
 
-# Ids after which a segment ends, and bytes of text for each part of the order.
-SEGMENT_IDS = 200_000
+# Ids after which a segment ends (a quarter of a megabyte, which the JVM still
+# allocates as a normal object), and bytes of text for each part of the order.
+SEGMENT_IDS = 60_000
 PART_BYTES = 32 * 1024 * 1024
 
 _DOCS = "doc_ids array<long>, lengths array<long>"
@@ -132,15 +133,13 @@ def _segments(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
         held = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 500).columns)
-                for doc_id, own in zip(ids, encode(texts), strict=True):
-                    doc_ids.append(doc_id)
-                    found.append(own + end)
-                    held += len(own) // 4 + 1
-                    if held >= SEGMENT_IDS:
-                        yield flush()
-                        doc_ids, found, segment, before, held = [], [], segment + 1, before + held, 0
+            for doc_id, text in zip(*batch.columns, strict=True):
+                doc_ids.append(doc_id.as_py())
+                found.append(encode(text.as_py()) + end)
+                held += len(found[-1]) // 4
+                if held >= SEGMENT_IDS:
+                    yield flush()
+                    doc_ids, found, segment, before, held = [], [], segment + 1, before + held, 0
         if doc_ids:
             yield flush()
 
@@ -155,8 +154,8 @@ def _segments(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+        for ids in batch.column(0):
+            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
     token = np.flatnonzero(total)
@@ -190,11 +189,12 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def pack_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = [code.encode(np.frombuffer(ids, "<u4")) for ids in batch.column("ids").to_pylist()]
-            data = pa.array([c[0] for c in coded], pa.binary())
-            marks = pa.array([c[1] for c in coded], pa.list_(pa.int64()))
             rest = [n for n in batch.schema.names if n != "ids"]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in rest], data, marks], [*rest, "data", "checkpoints"])
+            for at, ids in enumerate(batch.column("ids")):
+                bits, marks = code.encode(np.frombuffer(ids.as_buffer(), "<u4"))
+                coded = [pa.array([bits], pa.binary()), pa.array([marks], pa.list_(pa.int64()))]
+                kept = [batch.column(n).slice(at, 1) for n in rest]
+                yield pa.RecordBatch.from_arrays([*kept, *coded], [*rest, "data", "checkpoints"])
 
     placed = staged.rows.join(F.broadcast(first), "part").select(
         "part", "segment", (F.col("first") + F.col("before")).alias("start"), "doc_ids", "lengths", "ids"

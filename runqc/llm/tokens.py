@@ -12,7 +12,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Pieces whose ids a worker remembers, and the longest piece worth remembering.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 250_000
 CACHED_LENGTH = 48
 
 # White space as the byte-level splitter of the library knows it, and Latin letters.
@@ -20,11 +20,17 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u02af"
 
 # Pieces at whose borders the byte-level splitter always cuts, so that their
-# ids, side by side, are the ids of the text: a word that ends at a space or a
-# stop, any other run without white space, and white space.
+# ids, side by side, are the ids of the text: a word before an ASCII character
+# that is no letter, any other run without white space, and white space.
 _PIECES = re.compile(
-    f" ?[{_LATIN}]+(?=[ \\n.,;:!?|]|\\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    f" ?[{_LATIN}]+(?=[\\x00-@\\[-`{{-\\x7f]|\\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
+_WORD = re.compile(f" ?[{_LATIN}]+")
+
+# Byte-level vocabularies write printable bytes as themselves and the others,
+# in ascending order, as the characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,12 +42,34 @@ def tokenizer_json(path: str | None = None) -> str:
 def _cuts_at_pieces(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
-    return bool(plain) and not spec.get("normalizer")
+    # An added token is found whole if it begins like a run and has no white space.
+    added = [token["content"] for token in spec.get("added_tokens") or []]
+    whole = all(re.fullmatch(r"[!-/:-@]\S*", token) for token in added)
+    return bool(plain) and whole and not spec.get("normalizer")
+
+
+class _PieceIds(dict):
+    """Ids of pieces, found by the tokenizer when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            # A single word needs no splitting, which takes most of the time of ``encode``.
+            letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self._model.tokenize(letters)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < CACHED_PIECES and len(piece) <= CACHED_LENGTH:
+            self[piece] = packed
+        return packed
 
 
 @lru_cache(maxsize=2)
-def encoder(content: str) -> Callable[[list[str | None]], list[bytes]]:
-    """A function from texts to their ids, as little-endian unsigned 32-bit integers.
+def encoder(content: str) -> Callable[[str | None], bytes]:
+    """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
     No special tokens are added; null counts as empty.  For byte-level
     tokenizers the ids of frequent pieces are remembered, also by later tasks of
@@ -49,24 +77,12 @@ def encoder(content: str) -> Callable[[list[str | None]], list[bytes]]:
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
-
-    def encode_pieces(texts: list[str | None]) -> list[bytes]:
-        pieces = [_PIECES.findall(t or "") for t in texts]
-        new = list(set().union(*pieces).difference(known))
-        known.update(zip(new, encode(new), strict=True))
-        result = [b"".join(map(known.__getitem__, line)) for line in pieces]
-        full = len(known) > CACHED_PIECES
-        for piece in new:
-            if full or len(piece) > CACHED_LENGTH:
-                del known[piece]
-        return result
-
-    def encode_whole(texts: list[str | None]) -> list[bytes]:
-        return encode([t or "" for t in texts])
-
-    return encode_pieces if _cuts_at_pieces(json.loads(content)) else encode_whole
+
+    def encode_whole(text: str | None) -> bytes:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    if not _cuts_at_pieces(json.loads(content)):
+        return encode_whole
+    known = _PieceIds(tokenizer)
+    return lambda text: b"".join(map(known.__getitem__, _PIECES.findall(text or "")))

@@ -28,14 +28,14 @@ def test_pieces_have_the_ids_of_the_whole_text(plain_ids):
     ]
     encode = encoder(tokenizer_json())
     for _ in range(2):
-        assert [unpacked(i) for i in encode(texts)] == [plain_ids(t) for t in texts]
+        assert [unpacked(encode(t)) for t in texts] == [plain_ids(t) for t in texts]
 
 
 def test_word_tokenizer_encodes_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = "Some Words, and more"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert unpacked(encoder(tokenizer_json(path))([text])[0]) == expected
+    assert unpacked(encoder(tokenizer_json(path))(text)) == expected
 
 
 def test_code_lengths_are_optimal_and_limited():
