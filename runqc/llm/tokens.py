@@ -31,6 +31,7 @@ _WORD = re.compile(f" ?[{_LATIN}]+")
 # in ascending order, as the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE_LETTER = chr(_BYTE_LETTERS[ord(" ")])
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -57,7 +58,8 @@ class _PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if _WORD.fullmatch(piece):
             # A single word needs no splitting, which takes most of the time of ``encode``.
-            letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            plain = piece.isascii()
+            letters = piece.replace(" ", _SPACE_LETTER) if plain else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
             ids = [token.id for token in self._model.tokenize(letters)]
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
