@@ -1,19 +1,25 @@
 """Packing documents into training sequences with related neighbours.
 
 Every document becomes token ids and an end id.  Full windows are sequences of
-their own; what is left of each document is indexed for retrieval.  The index
-is sharded: each shard holds an inverted index over its pieces, scored by BM25
-with document frequencies of the whole corpus.  A seed piece opens a sequence,
-its best-scoring unused neighbours follow until the window is full, and the
-last one is cut there; its rest is the next seed.  So only the last sequence
-of each shard has room left.
+their own; what is left of each document is indexed for retrieval by BM25.  A
+seed piece opens a sequence, the best-scoring unused pieces of the whole corpus
+follow until the window is full, and the last one is cut there; its rest can be
+used again.  So only the last sequence has room left.
+
+The index is stored in shards.  Many seeds are scored against all shards at
+once, and the merged results are used only as far down as no shard can hold a
+better piece, so the shards do not change which neighbours are found.  The work
+grows with the square of the corpus.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+import pickle
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,16 +31,24 @@ from pyspark.sql import functions as F
 from runqc.llm.tasks import Staged, map_batches, text_key
 from runqc.llm.tokens import encoder
 
-# Tokens per shard of the index: about 1.6 MB of ids in one task.
-SHARD_TOKENS = 400_000
+# Tokens, and pieces, per shard of the index: up to 16 MB of ids in one task.
+SHARD_TOKENS, SHARD_PIECES = 4_000_000, 8192
+
+# Seeds that are scored in one pass over the index, and about how many pieces
+# each gets back: more than all of these seeds use up together.
+SEEDS, FOUND = 1000, 3000
+
+# Tokens in this share of a shard's pieces are scored by a matrix product.
+COMMON = 0.02
 
 # The usual BM25 settings: how fast repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
 
 _TASK_SHIFT = 40
-_SHARD_SHIFT = 24
 _PIECES = "piece_id long, doc_id long, text_key long, start long, length int, doc_tokens long, ids binary"
-_PACKED = "sequence_id long, offset long, doc_id long, text_key long, start long, length long, doc_tokens long, ids binary"
+_INDEX_NAMES = ["shard", "piece_ids", "lengths", "postings"]
+_INDEX = "shard int, piece_ids binary, lengths binary, postings binary"
+_PLACES = "sequence_id long, offset long, piece_id long, begin long, taken long"
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
@@ -91,7 +105,7 @@ def token_weights(pieces: DataFrame) -> tuple[np.ndarray, float]:
 
 
 class InvertedIndex:
-    """BM25 postings of one shard: for each token, the pieces with it and their scores."""
+    """BM25 postings of one shard, by token: the pieces with it and their scores."""
 
     def __init__(self, pieces: list[np.ndarray], weights: np.ndarray, mean_length: float):
         tokens, docs, scores = [], [], []
@@ -104,42 +118,93 @@ class InvertedIndex:
             scores.append(weights[distinct] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean_length)))
         token = np.concatenate(tokens)
         order = np.argsort(token, kind="stable")
-        self._docs, self._scores = np.concatenate(docs)[order], np.concatenate(scores)[order]
-        self._ends = np.cumsum(np.bincount(token, minlength=len(weights)))
-        self._tokens, self._n = tokens, len(pieces)
+        self._tokens, self._docs = token[order].astype(np.int32), np.concatenate(docs)[order].astype(np.int32)
+        self._scores = np.concatenate(scores)[order].astype(np.float32)
+        self._n, self._n_tokens = len(pieces), len(weights)
+
+    def queries(self) -> list[np.ndarray]:
+        """The tokens with a weight of every piece."""
+        ends = np.cumsum(np.bincount(self._docs, minlength=self._n))
+        return np.split(self._tokens[np.argsort(self._docs, kind="stable")], ends[:-1])
+
+    def scores(self, queries: list[np.ndarray], pieces: np.ndarray) -> np.ndarray:
+        """The scores of ``pieces`` (ascending) against each query, one row per query."""
+        column = np.full(self._n, -1)
+        column[pieces] = np.arange(len(pieces))
+        wanted = column[self._docs] >= 0
+        tokens, docs, scores = self._tokens[wanted], column[self._docs[wanted]], self._scores[wanted]
+        asked = np.concatenate(queries)
+        order = np.argsort(asked, kind="stable")
+        asked, rows = asked[order], np.repeat(np.arange(len(queries)), [len(q) for q in queries])[order]
+
+        n_with = np.bincount(tokens, minlength=self._n_tokens)
+        common = np.flatnonzero(n_with > COMMON * len(pieces))
+        place = np.full(self._n_tokens, -1)
+        place[common] = np.arange(len(common))
+        left, right = np.zeros((len(queries), len(common)), np.float32), np.zeros((len(common), len(pieces)), np.float32)
+        at = place[asked]
+        left[rows[at >= 0], at[at >= 0]] = 1
+        at = place[tokens]
+        right[at[at >= 0], docs[at >= 0]] = scores[at >= 0]
+        total = left @ right
+
+        rare = np.unique(asked[(place[asked] < 0) & (n_with[asked] > 0)])
+        spans = [np.searchsorted(x, rare, side).tolist() for x in (asked, tokens) for side in ("left", "right")]
+        for a, b, c, d in zip(*spans, strict=True):
+            total[rows[a:b, None], docs[c:d]] += scores[c:d]
+        return total
 
     def neighbours(self, piece: int) -> np.ndarray:
         """All pieces by falling score against the tokens of one piece; ties by position."""
-        spans = [slice(self._ends[t - 1] if t else 0, self._ends[t]) for t in self._tokens[piece].tolist()]
-        if not spans:
-            return np.arange(self._n)
-        docs = np.concatenate([self._docs[s] for s in spans])
-        score = np.bincount(docs, np.concatenate([self._scores[s] for s in spans]), self._n)
-        return np.argsort(-score, kind="stable")
+        return np.argsort(-self.scores([self.queries()[piece]], np.arange(self._n))[0], kind="stable")
+
+    def best(self, queries: list[np.ndarray], pieces: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``n`` best of ``pieces`` for each query, in any order, and their scores."""
+        scores = self.scores(queries, pieces)
+        if n >= len(pieces):
+            return np.broadcast_to(pieces, scores.shape), scores
+        top = np.argpartition(scores, len(pieces) - n, axis=1)[:, len(pieces) - n :]
+        return pieces[top], np.take_along_axis(scores, top, 1)
+
 
+def fill_windows(
+    search: Callable, queries: Iterator[np.ndarray], lengths: np.ndarray, window: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """(sequence, offset, piece, start in the piece, length) until all pieces are used up.
 
-def fill_windows(index: InvertedIndex, lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(sequence, offset, piece, start in the piece, length) until all pieces are used up."""
-    used = [False] * len(lengths)
+    ``queries`` has the tokens of each piece, in order.  ``search`` takes some
+    of them and a mask of the unused pieces; for each query it returns pieces,
+    their scores, and the score from which on no unused piece is missing.
+    """
+    unused, begin = np.ones(len(lengths), bool), np.zeros(len(lengths), np.int64)
     sequence, offset = 0, 0
-    for first in range(len(lengths)):
-        seed, start = first, 0
-        while seed is not None and not used[seed]:
-            # ``seed`` opens a sequence, from ``start`` on; its neighbours follow.
-            rest = None
-            for piece in [seed, *index.neighbours(seed).tolist()]:
-                if used[piece]:
-                    continue
-                begin = start if piece == seed else 0
-                take = min(lengths[piece] - begin, window - offset)
-                yield sequence, offset, piece, begin, take
-                offset += take
-                used[piece] = begin + take == lengths[piece]
-                if offset == window:
-                    rest = None if used[piece] else (piece, begin + take)
-                    sequence, offset = sequence + 1, 0
+    seeds, waiting = enumerate(queries), []
+    while unused.any():
+        waiting += itertools.islice((s for s in seeds if unused[s[0]]), SEEDS - len(waiting))
+        done = 0
+        for (seed, _), pieces, scores, least in zip(waiting, *search([q for _, q in waiting], unused), strict=True):
+            if offset or unused[seed]:
+                scores = np.where(unused[pieces], scores, -np.inf)
+                while True:
+                    best = scores.argmax()
+                    if offset and (scores[best] == -np.inf or scores[best] < least):
+                        break
+                    piece = int(pieces[best]) if offset else seed
+                    take = int(min(lengths[piece] - begin[piece], window - offset))
+                    yield sequence, offset, piece, int(begin[piece]), take
+                    begin[piece] += take
+                    offset += take
+                    if begin[piece] == lengths[piece]:
+                        unused[piece] = False
+                        scores[pieces == piece] = -np.inf
+                    if offset == window:
+                        sequence, offset = sequence + 1, 0
+                        break
+                if offset:
+                    # What was found is used up: this sequence goes on after a new search.
                     break
-            seed, start = rest or (None, 0)
+            done += 1
+        waiting = waiting[done:]
 
 
 def pack(
@@ -159,34 +224,81 @@ def pack(
     """
     pieces = Staged(cut_documents(documents, tokenizer, end_id, window), "pieces").rows
     full = pieces.where(F.col("length") == window).select(
-        # Below zero, apart from the sequences of the shards.
+        # Below zero, apart from the sequences of joined pieces.
         (-F.col("piece_id") - 1).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
         *["doc_id", "text_key", "start", F.col("length").cast("long").alias("length"), "doc_tokens", "ids"],
     )
     rests = pieces.where(F.col("length") < window)
+    places = _places(rests, window, shard_tokens)
+    ids = F.expr("substring(ids, cast(4 * begin + 1 AS int), cast(4 * taken AS int))")
+    packed = rests.join(places, "piece_id").select(
+        "sequence_id",
+        "offset",
+        *["doc_id", "text_key", (F.col("start") + F.col("begin")).alias("start"), F.col("taken").alias("length")],
+        *["doc_tokens", ids.alias("ids")],
+    )
+    return full.unionByName(packed)
+
+
+def _places(rests: DataFrame, window: int, shard_tokens: int) -> DataFrame:
+    """Where each piece goes: sequence_id, offset, piece_id, begin (in the piece) and taken (ids).
+
+    The driver keeps the id, length and state of every piece, about 30 bytes each.
+    """
+    spark = rests.sparkSession
     weights, mean_length = token_weights(rests)
-    total = rests.agg(F.sum("length")).first()[0] or 0
-    shards = math.ceil(total / shard_tokens) or 1
+    n_pieces, total = rests.agg(F.count("*"), F.sum("length")).first()
+    if not n_pieces:
+        return spark.createDataFrame([], _PLACES)
+    shards = max(math.ceil(total / shard_tokens), math.ceil(n_pieces / SHARD_PIECES))
 
-    def fill(shard: pa.Table) -> pa.Table:
+    def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("piece_id")
-        ids = [np.frombuffer(b, "<u4") for b in shard["ids"].to_pylist()]
-        index = InvertedIndex(ids, weights, mean_length)
-        found = np.array(list(fill_windows(index, [len(i) for i in ids], window)), np.int64)
-        sequence, offset, piece, begin, length = found.T
-        source = shard.take(pa.array(piece))
-        columns = {
-            "sequence_id": (shard["shard"][0].as_py() << _SHARD_SHIFT) + sequence,
-            "offset": offset,
-            "doc_id": source["doc_id"],
-            "text_key": source["text_key"],
-            "start": source["start"].to_numpy() + begin,
-            "length": length,
-            "doc_tokens": source["doc_tokens"],
-            "ids": pa.array([ids[p][b : b + n].tobytes() for p, b, n in zip(piece, begin, length, strict=True)], pa.binary()),
-        }
-        return pa.table(columns)
-
-    dealt = rests.withColumn("shard", F.pmod(F.xxhash64("piece_id"), F.lit(shards)))
-    return full.unionByName(dealt.groupBy("shard").applyInArrow(fill, _PACKED))
+        index = InvertedIndex([np.frombuffer(b, "<u4") for b in shard["ids"].to_pylist()], weights, mean_length)
+        parts = [shard["piece_id"].to_numpy().tobytes(), shard["length"].to_numpy().tobytes(), pickle.dumps(index)]
+        return pa.table([shard["shard"][:1], *[pa.array([p], pa.binary()) for p in parts]], _INDEX_NAMES)
+
+    dealt = rests.withColumn("shard", F.pmod(F.xxhash64("piece_id"), F.lit(shards)).cast("int"))
+    built = dealt.select("shard", "piece_id", "length", "ids").groupBy("shard").applyInArrow(build, _INDEX)
+    index = Staged(built, "packing-index").rows
+    known = index.select("shard", "piece_ids", "lengths").orderBy("shard").collect()
+    piece_ids = np.concatenate([np.frombuffer(r.piece_ids, np.int64) for r in known])
+    lengths = np.concatenate([np.frombuffer(r.lengths, np.int32) for r in known])
+    ends = np.cumsum([len(r.lengths) // 4 for r in known]).tolist()
+    spans = {r.shard: (a, b) for r, a, b in zip(known, [0, *ends], ends, strict=False)}
+
+    def queries() -> Iterator[np.ndarray]:
+        for shard in spans:
+            yield from pickle.loads(index.where(F.col("shard") == shard).first().postings).queries()
+
+    def search(asked: list[np.ndarray], unused: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bits, n = np.packbits(unused), math.ceil(FOUND / len(spans)) + 20
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mask = np.unpackbits(bits)
+            for batch in batches:
+                for shard, postings in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    start, end = spans[shard]
+                    pieces = np.flatnonzero(mask[start:end])
+                    if len(pieces):
+                        best, scores = pickle.loads(postings).best(asked, pieces, n)
+                        found = [(best + start).astype(np.int32).tobytes(), scores.tobytes()]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([len(pieces) > n]), *[pa.array([f], pa.binary()) for f in found]], ["more", "pieces", "scores"]
+                        )
+
+        rows = map_batches(index.select("shard", "postings"), score, "more boolean, pieces binary, scores binary").collect()
+        pieces = [np.frombuffer(r.pieces, np.int32).reshape(len(asked), -1) for r in rows]
+        scores = [np.frombuffer(r.scores, np.float32).reshape(len(asked), -1) for r in rows]
+        # A shard with more pieces has none above the last that it gave.
+        least = [s.min(1) for r, s in zip(rows, scores, strict=True) if r.more]
+        floor = np.max(least, 0) if least else np.full(len(asked), -np.inf)
+        return np.concatenate(pieces, 1), np.concatenate(scores, 1), floor
+
+    placed, parts = fill_windows(search, queries(), lengths, window), []
+    while rows := list(itertools.islice(placed, 200_000)):
+        sequence, offset, piece, begin, taken = np.array(rows, np.int64).T
+        table = pa.table([sequence, offset, piece_ids[piece], begin, taken], ["sequence_id", "offset", "piece_id", "begin", "taken"])
+        parts.append(Staged(spark.createDataFrame(table, _PLACES), "places").rows)
+    return reduce(DataFrame.unionByName, parts)

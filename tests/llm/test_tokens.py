@@ -100,6 +100,22 @@ def test_neighbours_are_ranked_by_bm25():
     assert index.neighbours(0).tolist() == [0, 2, 3, 1]
 
 
+def test_neighbours_come_from_the_whole_corpus(spark, plain_ids, monkeypatch):
+    """Made-up texts of equal length on 40 subjects, four of each, in sequences of two."""
+    monkeypatch.setattr(packing, "SEEDS", 7)
+    monkeypatch.setattr(packing, "FOUND", 10)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [w for a in letters for b in letters if len(plain_ids(w := f" {a}{b}")) == 1]
+    texts = [(i, "".join(words[i % 40 * 4 :][:4])) for i in range(160)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = packing.pack(documents, tokenizer_json(), 1, window=10, shard_tokens=50).collect()
+    subjects = defaultdict(list)
+    for r in found:
+        subjects[r.sequence_id].append(r.doc_id % 40)
+    assert len(subjects) == 80
+    assert all(len(s) == 2 and s[0] == s[1] for s in subjects.values())
+
+
 def test_empty_tables(no_documents, scratch, spark):
     token_files.write_tokens(no_documents, scratch + "/t", tokenizer_json(), 2)
     assert token_files.read_tokens(spark, scratch + "/t").count() == 0
