@@ -1,3 +1,4 @@
+import itertools
 import re
 
 from runqc.llm import decontamination, license_scan
@@ -37,6 +38,20 @@ def test_masks_find_any_two_substitutions():
             )
 
 
+def test_overlaps_are_found_up_to_the_ends(spark):
+    """Whole items of up to 13 made-up words, as documents of their own, with every choice of changed words."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 14)}
+    allowed = {n: 2 if n >= 10 else 1 if n >= 5 else 0 for n in items}
+    cases = [(n, c) for n in items for k in range(allowed[n] + 2) for c in itertools.combinations(range(n), k)]
+    texts = [(i, " ".join("no" if j in c else w for j, w in enumerate(items[n]))) for i, (n, c) in enumerate(cases)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    for settings, least in (({}, 9), ({"min_words": 1}, 1)):
+        found = decontamination.benchmark_overlaps(docs, bench, **settings).collect()
+        wanted = {(i, n) for i, (n, c) in enumerate(cases) if n >= least and len(c) <= allowed[n]}
+        assert {(r.doc_id, r.item_id) for r in found} == wanted
+
+
 def brute_phrases(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     places = []
