@@ -14,9 +14,11 @@ from runqc.llm import (
     exact_dedup,
     license_scan,
     packing,
+    personal_data,
     quality,
     sharding,
     simhash,
+    token_alignment,
     token_files,
     url_filter,
 )
@@ -90,6 +92,28 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(read(spark, folder, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a checksum of the groups."""
+    aligned = token_alignment.align(read(spark, folder, "documents"), tokenizer_json(), token_alignment.piece_model())
+    checksum = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", checksum).drop("groups"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in every document: undisguised ones by kind, and the places of all."""
+    found = personal_data.find_identifiers(read(spark, folder, "documents"))
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read these back, and sum up each document's ids."""
     path = scratch_path(spark, "token-files")

@@ -40,6 +40,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+def token_bytes(content: str) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer file stands for."""
+    letters = {chr(letter): byte for byte, letter in _BYTE_LETTERS.items()} | {chr(byte): byte for byte in _PRINTABLE}
+    vocabulary = json.loads(content)["model"]["vocab"]
+    table = [b""] * (max(vocabulary.values()) + 1)
+    for token, token_id in vocabulary.items():
+        table[token_id] = bytes(map(letters.__getitem__, token))
+    return table
+
+
 def _cuts_at_pieces(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
