@@ -30,7 +30,7 @@ _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 BASE, DIRECT_DEPTH = 91, 9
 
 # Distinct words that a task counts before it passes the counts on.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 50_000
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(_RUNS.findall(text or ""))
+            for text in batch.column(0):
+                counts.update(_RUNS.findall(text.as_py() or ""))
                 if len(counts) >= COUNTED_WORDS:
                     yield table(counts)
                     counts = Counter()
