@@ -8,9 +8,11 @@ recur, so a worker aligns each pair of id tuples once and remembers the result.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,32 +49,50 @@ def _piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     ]
 
 
+class Vocabulary:
+    """The bytes of each token id, for whole arrays of ids."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array([len(t) for t in tokens])
+        self.spaced = np.array([t[:1] == b" " for t in tokens])
+        self._starts = self.lengths.cumsum() - self.lengths
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The bytes of all ``ids`` in a row; each id's end there is given."""
+        lengths = self.lengths[ids]
+        return self._bytes[np.arange(lengths.sum()) + np.repeat(self._starts[ids] - ends + lengths, lengths)]
+
+
 class Windows(dict):
     """Groups and links of pairs of id tuples (as bytes), aligned when first asked for."""
 
-    def __init__(self, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        self._a_lengths, self._b_lengths = a_lengths.tolist(), b_lengths.tolist()
-        self.n_ids = 0
+    def __init__(self, a_words: Vocabulary, b_words: Vocabulary):
+        self._lengths, self.n_ids = (a_words.lengths.tolist(), b_words.lengths.tolist()), 0
+        self._names = [str(i) for i in range(max(map(len, self._lengths)))]
 
     def __missing__(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (np.frombuffer(part, np.uint32).tolist() for part in key)
-        links, groups, i, j, group_a, group_b = [], [], 0, 0, 0, 0
-        a_end, b_end = self._a_lengths[a[0]], self._b_lengths[b[0]]
-        while True:
-            links.append(a[i] << _ID_BITS | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[group_a:i])) + "|" + ",".join(map(str, b[group_b:j])))
-                group_a, group_b = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                a_end += self._a_lengths[a[i]]
-            if step_b:
-                b_end += self._b_lengths[b[j]]
-        self.n_ids += len(a) + len(b)
-        self[key] = found = ";".join(groups), np.array(links, np.int64).tobytes()
+        (a_lengths, b_lengths), names = self._lengths, self._names
+        a_ids, b_ids = (iter(struct.unpack(f"<{len(part) // 4}I", part)) for part in key)
+        groups, links = [], []
+        # ``ahead``: by how many bytes the last token of ``a`` ends after that of ``b``.
+        for a in a_ids:
+            b = next(b_ids)
+            a_names, b_names, ahead = names[a], names[b], a_lengths[a] - b_lengths[b]
+            links.append(a << _ID_BITS | b)
+            while ahead:
+                if ahead < 0:
+                    a = next(a_ids)
+                    ahead += a_lengths[a]
+                    a_names += "," + names[a]
+                else:
+                    b = next(b_ids)
+                    ahead -= b_lengths[b]
+                    b_names += "," + names[b]
+                links.append(a << _ID_BITS | b)
+            groups.append(f"{a_names}|{b_names}")
+        self.n_ids += sum(map(len, key)) // 4
+        self[key] = found = ";".join(groups), struct.pack(f"<{len(links)}q", *links)
         return found
 
 
@@ -91,22 +111,22 @@ def align(documents: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, model = encoder(plain), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        tables = token_bytes(plain), _piece_bytes(model)
-        a_lengths, b_lengths = (np.array([len(t) for t in table]) for table in tables)
-        a_spaced, b_spaced = (np.array([t[:1] == b" " for t in table]) for table in tables)
-        windows = Windows(a_lengths, b_lengths)
+        a_words, b_words = Vocabulary(token_bytes(plain)), Vocabulary(_piece_bytes(model))
+        windows = Windows(a_words, b_words)
 
         def aligned(text: str | None) -> tuple:
             if text:
                 whole, a_raw = (" " + text).encode(), encode(" " + text)
                 a, b = np.frombuffer(a_raw, np.uint32), np.array(model.encode(text), np.uint32)
-                if all(b"".join(map(t.__getitem__, i.tolist())) == whole for t, i in zip(tables, (a, b), strict=True)):
-                    a_ends, b_ends = a_lengths[a].cumsum(), b_lengths[b].cumsum()
+                a_ends, b_ends = a_words.lengths[a].cumsum(), b_words.lengths[b].cumsum()
+                source = np.frombuffer(whole, np.uint8)
+                if np.array_equal(a_words.spell(a, a_ends), source) and np.array_equal(b_words.spell(b, b_ends), source):
                     ends = np.zeros((2, len(whole) + 1), bool)
                     ends[0, a_ends], ends[1, b_ends] = True, True
                     # The n-th shared end is the end of these tokens.
                     a_shared, b_shared = np.flatnonzero(ends[1, a_ends]), np.flatnonzero(ends[0, b_ends])
-                    anchors = np.append(a_spaced[a[1:]], True)[a_shared] & np.append(b_spaced[b[1:]], True)[b_shared]
+                    anchors = np.append(a_words.spaced[a[1:]], True)[a_shared]
+                    anchors &= np.append(b_words.spaced[b[1:]], True)[b_shared]
                     a_cuts, b_cuts = ([0, *(4 * (s[anchors] + 1)).tolist()] for s in (a_shared, b_shared))
                     b_raw = b.tobytes()
                     found = [
@@ -118,6 +138,8 @@ def align(documents: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
                     return len(a), len(b), len(a_shared), len(links), ";".join(groups), *np.unique(links, return_counts=True)
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+        # Nothing here is cyclic, and the collector would walk all windows again and again.
+        gc.disable()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -129,7 +151,8 @@ def align(documents: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
                 links = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), links)
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns), links], names)
                 if windows.n_ids > REMEMBERED_IDS:
-                    windows = Windows(a_lengths, b_lengths)
+                    windows = Windows(a_words, b_words)
+        gc.enable()
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), run, _ALIGNED)
