@@ -110,7 +110,7 @@ def align(documents: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
     plain = json.dumps(json.loads(tokenizer) | {"added_tokens": []})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, model = encoder(plain), sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        encode, model = encoder(plain, fast_words=True), sentencepiece.SentencePieceProcessor(model_proto=pieces)
         a_words, b_words = Vocabulary(token_bytes(plain)), Vocabulary(_piece_bytes(model))
         windows = Windows(a_words, b_words)
 

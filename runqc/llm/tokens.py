@@ -9,6 +9,7 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 # Pieces whose ids a worker remembers, and the longest piece worth remembering.
@@ -62,11 +63,13 @@ def _cuts_at_pieces(spec: dict) -> bool:
 class _PieceIds(dict):
     """Ids of pieces, found by the tokenizer when first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+    def __init__(self, tokenizer: Tokenizer, merge_word: Callable[[str], list[int]] | None = None):
+        self._tokenizer, self._model, self._merge_word = tokenizer, tokenizer.model, merge_word
 
     def __missing__(self, piece: str) -> bytes:
-        if _WORD.fullmatch(piece):
+        if self._merge_word and _WORD.fullmatch(piece):
+            ids = self._merge_word(piece)
+        elif _WORD.fullmatch(piece):
             # A single word needs no splitting, which takes most of the time of ``encode``.
             plain = piece.isascii()
             letters = piece.replace(" ", _SPACE_LETTER) if plain else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
@@ -79,13 +82,25 @@ class _PieceIds(dict):
         return packed
 
 
+def _word_merger(content: str) -> Callable[[str], list[int]] | None:
+    """The ids of a single word by ``tiktoken``, which merges by ascending id; None if the file's merges don't."""
+    model = json.loads(content)["model"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merged = [model["vocab"]["".join(pair)] for pair in pairs]
+    table = {token: token_id for token_id, token in enumerate(token_bytes(content)) if token}
+    if merged != sorted(merged) or max(table[bytes([b])] for b in range(256)) > merged[0]:
+        return None
+    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=table, special_tokens={}).encode_ordinary
+
+
 @lru_cache(maxsize=2)
-def encoder(content: str) -> Callable[[str | None], bytes]:
+def encoder(content: str, fast_words: bool = False) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
     No special tokens are added; null counts as empty.  For byte-level
     tokenizers the ids of frequent pieces are remembered, also by later tasks of
-    the same worker.
+    the same worker.  ``fast_words`` leaves single words to the ``tiktoken``
+    library where its ids are the same.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
@@ -96,5 +111,5 @@ def encoder(content: str) -> Callable[[str | None], bytes]:
 
     if not _cuts_at_pieces(json.loads(content)):
         return encode_whole
-    known = _PieceIds(tokenizer)
+    known = _PieceIds(tokenizer, _word_merger(content) if fast_words else None)
     return lambda text: b"".join(map(known.__getitem__, _PIECES.findall(text or "")))
