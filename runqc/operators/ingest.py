@@ -22,6 +22,7 @@ large share of the landing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -422,47 +423,57 @@ def _stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
+def _insert_run_info(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    staged = _stage(wh, classify_run_info(wh, landed), "run-info")
+    wh.append("sequencing_run", staged.where(F.col("status") == "inserted").select(*RUN_TEXT))
+    return staged
+
+
+def _insert_run_metrics(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    staged = _stage(wh, classify_run_metrics(wh, landed), "run-metrics")
+    inserted = staged.where(F.col("status") == "inserted").select(
+        "run_id", "day_id", "metric_id", F.col("value").alias("value_number")
+    )
+    wh.append("sequencing_qc_metrics", inserted)
+    return staged
+
+
 def load_run_info(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Load landed run-info rows; returns every landed row with its status.
 
     Inserted rows are appended, typed, to ``sequencing_run``; rejected rows
     go, with their raw text and reason, to ``rejected_run_info``.
     """
-    staged = _stage(wh, classify_run_info(wh, landed), "run-info")
-    inserted = staged.where(F.col("status") == "inserted").select(*RUN_TEXT)
-    wh.append("sequencing_run", inserted)
-    write_quarantine(wh, staged, INFO_QUARANTINE, RUN_TEXT)
+    staged = _insert_run_info(wh, landed)
+    append_rejected(wh, INFO_QUARANTINE, rejected_rows(staged))
     return staged
 
 
 def load_run_metrics(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Load landed metric rows after the run-info load; returns every row with its status."""
-    staged = _stage(wh, classify_run_metrics(wh, landed), "run-metrics")
-    inserted = staged.where(F.col("status") == "inserted").select(
-        "run_id", "day_id", "metric_id", F.col("value").alias("value_number")
-    )
-    wh.append("sequencing_qc_metrics", inserted)
-    write_quarantine(wh, staged, METRICS_QUARANTINE, METRIC_TEXT)
+    staged = _insert_run_metrics(wh, landed)
+    append_rejected(wh, METRICS_QUARANTINE, rejected_rows(staged))
     return staged
 
 
-def write_quarantine(wh: Warehouse, staged: DataFrame, table: str, text_cols: list[str]) -> None:
-    rejected = staged.where(F.col("status") == "rejected").select(
-        "source_file",
-        "line_no",
-        *[F.col(f"raw_{c}").alias(c) for c in text_cols],
-        "reason",
-        "landed_at",
-    )
-    append_rejected(wh, table, rejected)
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """The rejected rows of a classified landing, as they landed, with their reason."""
+    text = [F.col(c).alias(c.removeprefix("raw_")) for c in staged.columns if c.startswith("raw_")]
+    return staged.where(F.col("status") == "rejected").select("source_file", "line_no", *text, "reason", "landed_at")
 
 
 def append_rejected(wh: Warehouse, table: str, rejected: DataFrame) -> None:
-    """Append rejected rows, but for those stored already by an earlier load of the same file line."""
+    """Append rejected rows, but for those that an earlier load stored with the same text and reason.
+
+    A corrected file has the old file's name and line numbers, so these alone do
+    not tell its rows apart.
+    """
     path = wh.own_location(table)
     if path_exists(wh.spark, path):
-        stored = wh.spark.read.parquet(path).select("source_file", "line_no")
-        rejected = rejected.join(stored, ["source_file", "line_no"], "left_anti").select(rejected.columns)
+        stored = wh.spark.read.parquet(path)
+        content = [c for c in rejected.columns if c != "landed_at" and c in stored.columns]
+        same = [rejected[c].eqNullSafe(stored[c]) for c in content]
+        rejected = rejected.join(stored.select(content), same, "left_anti")
     rejected.write.mode("append").parquet(path)
 
 
@@ -558,6 +569,28 @@ def quarantine(wh: Warehouse) -> DataFrame:
     return out
 
 
+def retry_rejected(wh: Warehouse) -> DataFrame:
+    """Load all quarantined run and metric rows again, against the tables as they now stand.
+
+    Runs go first, so that their metrics find them.  Rows that pass are appended;
+    the quarantine then holds only what is still rejected, with its present
+    reason.  A retry that was interrupted is completed by running it again.
+    Returns table_name, source_file, line_no, status and reason of every row.
+    """
+    retried = []
+    for kind, quarantine_table, load in (
+        ("info", INFO_QUARANTINE, _insert_run_info),
+        ("metrics", METRICS_QUARANTINE, _insert_run_metrics),
+    ):
+        if wh.exists(quarantine_table):
+            staged = load(wh, wh.table(quarantine_table))
+            wh.replace(quarantine_table, rejected_rows(staged))
+            retried.append(staged.select(F.lit(kind).alias("table_name"), "source_file", "line_no", "status", "reason"))
+    if not retried:
+        return wh.spark.createDataFrame([], "table_name string, source_file string, line_no int, status string, reason string")
+    return reduce(DataFrame.unionByName, retried)
+
+
 def insert_if_absent(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Stored runs after merging typed landed rows: stored rows win, then the first landed row per key.
 
@@ -650,6 +683,8 @@ def classify_table_rows(wh: Warehouse, table: str, landed: DataFrame, strict: bo
             for c in fk.columns:
                 present_ref = present_ref & F.col(c).isNotNull()
             fk_fail = fk_fail | (present_ref & ~F.col(flag))
+        elif fk.ref_table == "sequencing_platforms":
+            fk_fail = fk_fail | ~F.coalesce(F.col(fk.columns[0]).isin(*PLATFORM_IDS), F.lit(True))
         elif fk.ref_table == "day":
             fk_fail = fk_fail | ~F.coalesce(in_calendar(F.col(fk.columns[0])), F.lit(True))
     args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)

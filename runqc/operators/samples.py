@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runqc.functions import numeric_value
+from runqc.operators.asof import latest_by_day
 from runqc.operators.ranking import row_positions
 from runqc.schema import ANALYSIS_KEY, ANALYSIS_MEASURES
 from runqc.warehouse import Warehouse
@@ -68,6 +69,51 @@ LEFT JOIN l USING (sample_id) LEFT JOIN l_last USING (sample_id) LEFT JOIN a USI
 """
 
 
+SAMPLE_LINEAGE_SQL = """
+WITH runs_once AS (SELECT DISTINCT run_id, day_id, run_description FROM sequencing_run),
+l AS (SELECT DISTINCT sample_id, library_id, day_id AS library_day, concentration AS library_conc, fragment_size FROM library_qc),
+e AS (SELECT DISTINCT sample_id, day_id AS extraction_day, concentration AS extraction_conc FROM extraction_qc),
+prepared AS (
+  SELECT a.sample_id, a.run_id, a.library_id, a.day_id, a.mean_coverage, l.library_day, l.library_conc, l.fragment_size,
+         coalesce(l.library_day, a.day_id) AS extracted_by
+  FROM sample_bioinfo_analyses_qc a
+  ASOF LEFT JOIN l ON a.sample_id = l.sample_id AND a.library_id = l.library_id AND a.day_id >= l.library_day
+)
+SELECT p.sample_id, p.run_id, p.library_id, p.day_id, r.run_description, p.library_day, p.library_conc, p.fragment_size,
+       e.extraction_day, e.extraction_conc, CAST(p.day_id - e.extraction_day AS INT) AS turnaround_days, p.mean_coverage
+FROM prepared p
+ASOF LEFT JOIN e ON p.sample_id = e.sample_id AND p.extracted_by >= e.extraction_day
+LEFT JOIN runs_once r ON p.run_id = r.run_id AND p.day_id = r.day_id
+"""
+
+
+def sample_lineage(wh: Warehouse) -> DataFrame:
+    """Every sample analysis with its run's protocol, library preparation and extraction.
+
+    The preparation is the sample and library's latest on or before the analysis
+    day; the extraction is the sample's latest on or before the preparation, or
+    the analysis if there is none.
+    """
+    analyses = wh.table("sample_bioinfo_analyses_qc").select(*ANALYSIS_KEY, "mean_coverage")
+    preparations = wh.table("library_qc").select("sample_id", "library_id", "day_id", F.col("concentration").alias("conc"), "fragment_size")
+    extractions = wh.table("extraction_qc").select("sample_id", "day_id", F.col("concentration").alias("conc"))
+    protocols = wh.table("sequencing_run").groupBy("run_id", "day_id").agg(F.max("run_description").alias("run_description"))
+    prepared = latest_by_day(analyses, preparations, ["sample_id", "library_id"], "day_id", "library_")
+    prepared = prepared.withColumn("extracted_by", F.coalesce("library_day", "day_id"))
+    traced = latest_by_day(prepared, extractions, ["sample_id"], "extracted_by", "extraction_")
+    return traced.join(protocols, ["run_id", "day_id"], "left").select(
+        *ANALYSIS_KEY,
+        "run_description",
+        "library_day",
+        "library_conc",
+        F.col("library_fragment_size").alias("fragment_size"),
+        "extraction_day",
+        "extraction_conc",
+        F.date_diff("day_id", "extraction_day").alias("turnaround_days"),
+        "mean_coverage",
+    )
+
+
 def bioinfo_analyses(wh: Warehouse, year: int | None = None) -> DataFrame:
     """Sample analyses, optionally of one calendar year (a date range the scan can prune on)."""
     df = wh.table("sample_bioinfo_analyses_qc")

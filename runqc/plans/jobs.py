@@ -10,6 +10,7 @@ passed by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,11 @@ from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
 from runqc.operators.filters import select_runs as _select_runs
+from runqc.plans import loading as _loading
 from runqc.plans import reports as _reports
+from runqc.plans import saved_report as _saved_report
 from runqc.plans import warehouse_init as _init
+from runqc.schema import LOAD_CONTRACT
 from runqc.session import scratch_path
 from runqc.sources import browse as _browse
 from runqc.sources import csv as _csv
@@ -349,6 +353,11 @@ def sample_qc_funnel(spark: SparkSession, root: str) -> DataFrame:
     return _samples.sample_qc_funnel(_wh(spark, root))
 
 
+def sample_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample analysis traced to its run, library preparation and extraction."""
+    return _samples.sample_lineage(_wh(spark, root))
+
+
 def control_sample_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly coverage, on-target share and analyses of the positive control."""
     return _samples.control_sample_trend(_wh(spark, root))
@@ -505,6 +514,26 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _ingest.quarantine(wh)
 
 
+# Tables that arrive as single CSV files, with the headers that each must have.
+TABLE_FILES_CONTRACT = {name: LOAD_CONTRACT[name] for name in ("extraction_qc", "library_qc", "instruments", "runs")}
+
+
+def load_table_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the CSV files that arrived for other tables into a new warehouse over ``root``; outcome per file."""
+    wh = _load_wh(spark, root, "table-files")
+    contract = scratch_path(spark, "load-contract")
+    spark.createDataFrame([(json.dumps(TABLE_FILES_CONTRACT),)], "text string").coalesce(1).write.text(contract)
+    return _loading.load_table_files(wh, wh.table("landed_table_files"), contract)
+
+
+def refresh_protocol_report(spark: SparkSession, root: str) -> DataFrame:
+    """Save the protocol report, load the landed runs and metrics, and bring the report up to date from these."""
+    wh = _load_wh(spark, root, "saved-report")
+    _saved_report.save_protocol_report(wh)
+    _folder_load(wh)
+    return _saved_report.refresh_protocol_report(wh)
+
+
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Stored runs after merging the typed landed runs into a new warehouse over ``root`` (stored rows win)."""
     wh = _load_wh(spark, root, "merge-runs")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runqc.operators import ingest
 from runqc.operators.validate import check_contract
-from runqc.sources.csv import list_files, read_headers, scan_csv
+from runqc.schema import TABLES
+from runqc.session import checkpointed
+from runqc.sources.csv import list_files, parse_csv_texts, read_headers, scan_csv
 from runqc.warehouse import Warehouse
 
 
@@ -47,6 +50,52 @@ def load_csv(
     return ingest.load_table(wh, table, rows, strict)
 
 
+def load_table_files(wh: Warehouse, files: DataFrame, contract: dict | str) -> DataFrame:
+    """Load CSV files, given as text, into the tables that they are meant for.
+
+    ``files`` has source_file, target_table and content, one row per file;
+    ``contract`` is a mapping or the path of a JSON file.  Each file is judged by
+    itself: ``no_contract`` if the contract doesn't name its table,
+    ``missing_header`` if it lacks a required column, else ``loaded``.  Rows of
+    loaded files go through :func:`runqc.operators.ingest.load_table`, all files
+    of a table at once.  Columns that a file lacks take their defaults.
+    Returns per file its verdict and the rows read, inserted, duplicate and rejected.
+    """
+    spark = wh.spark
+    if isinstance(contract, str):
+        contract = read_contract(spark, contract)
+    rows = checkpointed(parse_csv_texts(files), "parsed-files")
+    required = spark.createDataFrame(list(contract.items()), "target_table string, required array<string>")
+    verdict = (
+        F.when(F.col("required").isNull(), "no_contract")
+        .when(F.size(F.array_except("required", F.map_keys("fields"))) > 0, "missing_header")
+        .otherwise("loaded")
+    )
+    headers = rows.where("line_no = 0").join(files.select("source_file", "target_table"), "source_file")
+    verdicts = headers.join(F.broadcast(required), "target_table", "left").select("source_file", "target_table", verdict.alias("verdict"))
+    verdicts = checkpointed(verdicts, "verdicts")
+
+    outcomes = []
+    for table in contract:
+        spec = TABLES[table]
+        chosen = verdicts.where((F.col("target_table") == table) & (F.col("verdict") == "loaded"))
+        if chosen.isEmpty():
+            continue
+        cells = [
+            F.when(F.map_contains_key("fields", c), F.col("fields")[c]).otherwise(F.lit(spec.defaults.get(c))).alias(c)
+            for c in spec.columns
+        ]
+        landed = rows.where("line_no > 0").join(chosen, "source_file", "left_semi").select("source_file", "line_no", *cells)
+        outcomes.append(ingest.load_table(wh, table, landed))
+    if not outcomes:
+        outcomes = [spark.createDataFrame([], "source_file string, line_no int, status string, reason string")]
+    counts = reduce(DataFrame.unionByName, outcomes).groupBy("source_file").agg(
+        F.count("*").alias("rows_read"),
+        *[F.count_if(F.col("status") == status).alias(status) for status in ("inserted", "duplicate", "rejected")],
+    )
+    return verdicts.join(counts, "source_file", "left").na.fill(0, ["rows_read", "inserted", "duplicate", "rejected"])
+
+
 def load_drop_folder(wh: Warehouse, folder: str) -> DataFrame:
     """Load a drop folder: every ``*-sequencing-info.csv`` file, then the metrics files paired with it.
 

@@ -300,7 +300,7 @@ LOAD_CONTRACT = {name: list(spec.columns) for name, spec in TABLES.items()} | {
     "runs": ["run_id", "run_description", "run_type"],
     "instruments": ["instrument_id", "instrument_name", "instrument_type"],
     "library": ["library_id", "library_name", "library_version", "library_type"],
-    "protocols": ["protocol_id", "protocol_name", "protocol_type", "version", "description"],
+    "protocols": ["protocol_id", "protocol_name", "protocol_type", "description"],
     "extraction_qc": ["sample_id", "day_id", "concentration", "a260_a280_ratio", "a260_a230_ratio"],
     "library_qc": ["sample_id", "library_id", "day_id", "concentration", "fragment_size"],
 }

@@ -64,7 +64,7 @@ def publish(wh: Warehouse, ledger: str) -> DataFrame:
         "sequencing_run",
         info_staged.where(F.col("status") == "inserted").select(*ingest.RUN_TEXT),
     )
-    ingest.write_quarantine(wh, info_staged, ingest.INFO_QUARANTINE, ingest.RUN_TEXT)
+    ingest.append_rejected(wh, ingest.INFO_QUARANTINE, ingest.rejected_rows(info_staged))
     if metrics is None:
         return info_staged
     read, skipped = ingest.paired_metrics(info, metrics)
@@ -76,7 +76,7 @@ def publish(wh: Warehouse, ledger: str) -> DataFrame:
             "run_id", "day_id", "metric_id", F.col("value").alias("value_number")
         ),
     )
-    ingest.write_quarantine(wh, metrics_staged, ingest.METRICS_QUARANTINE, ingest.METRIC_TEXT)
+    ingest.append_rejected(wh, ingest.METRICS_QUARANTINE, ingest.rejected_rows(metrics_staged))
     return ingest.folder_result(info_staged, metrics_staged, skipped)
 
 

@@ -5,6 +5,11 @@ part files).  A warehouse may sit on top of a read-only *base* folder laid out
 the same way: reads see the base rows followed by the rows appended here, and
 appends only ever add part files to this warehouse's own folder.  This is how
 a load runs against a published snapshot without copying its fact tables.
+
+A table can also be replaced as a whole, as quarantines and saved reports are.
+Each replacement is a new folder ``<name>.v<number>.parquet``; readers take the
+highest one that is complete, so an interrupted replacement changes nothing, and
+no files are deleted.
 """
 
 from __future__ import annotations
@@ -62,10 +67,21 @@ class Warehouse:
         self._fits: dict[str, bool] = {}
 
     # -- locations -----------------------------------------------------------
+    def _version(self, name: str, complete: bool = True) -> int:
+        """Number of the table's last replacement, 0 if it has none."""
+        done = "/_SUCCESS" if complete else ""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}.v*.parquet{done}")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        folders = [str(status.getPath()).removesuffix(done) for status in found]
+        return max((int(folder.removesuffix(".parquet").rpartition(".v")[2]) for folder in folders), default=0)
+
     def own_location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        version = self._version(name)
+        return f"{self.path}/{name}.v{version}.parquet" if version else f"{self.path}/{name}.parquet"
 
     def locations(self, name: str) -> list[str]:
+        if self._version(name):
+            return [self.own_location(name)]
         found = []
         if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
             found.append(f"{self.base}/{name}.parquet")
@@ -132,6 +148,11 @@ class Warehouse:
         df.write.mode("append").parquet(self.own_location(name))
         self._small.pop(name, None)
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` the table's only rows; it may be computed from the rows that it replaces."""
+        df.write.parquet(f"{self.path}/{name}.v{self._version(name, complete=False) + 1}.parquet")
+        self._small.pop(name, None)
+
     def create(self, name: str, df: DataFrame) -> None:
         """Create a table that does not exist yet (refuses to overwrite)."""
         if self.exists(name):
@@ -152,3 +173,7 @@ class _PinnedWarehouse(Warehouse):
         if name not in self._tables:
             self._tables[name] = super().table(name)
         return self._tables[name]
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        super().replace(name, df)
+        self._tables.pop(name, None)
