@@ -65,17 +65,17 @@ def platforms(wh: Warehouse) -> DataFrame:
     )
 
 
-def _by_year(wh: Warehouse) -> DataFrame:
-    return runs_with_instruments(wh).withColumn("year", F.year("day_id"))
+def _by_year(wh: Warehouse, runs: DataFrame | None) -> DataFrame:
+    return runs_with_instruments(wh, runs).withColumn("year", F.year("day_id"))
 
 
-def activity_totals(wh: Warehouse) -> DataFrame:
+def activity_totals(wh: Warehouse, runs: DataFrame | None = None) -> DataFrame:
     """Runs and samples per year and platform, with all-year and all-platform rows.
 
     ``samples_analyzed`` is reported as 0: no sample count is tied to runs.
     """
     return (
-        _by_year(wh)
+        _by_year(wh, runs)
         .cube("year", "platform_id")
         .agg(
             F.count_distinct("run_id").alias("total_runs"),
@@ -85,25 +85,25 @@ def activity_totals(wh: Warehouse) -> DataFrame:
     )
 
 
-def _breakdown(wh: Warehouse, by: str) -> DataFrame:
-    rows = _by_year(wh).where(F.col(by).isNotNull())
+def _breakdown(wh: Warehouse, by: str, runs: DataFrame | None) -> DataFrame:
+    rows = _by_year(wh, runs).where(F.col(by).isNotNull())
     year, plat, key = F.col("year"), F.col("platform_id"), F.col(by)
     return rows.groupingSets(
         [[year, plat, key], [plat, key], [year, key], [key]], "year", "platform_id", by
     ).agg(F.count("*").alias("runs"))
 
 
-def runs_per_protocol(wh: Warehouse) -> DataFrame:
+def runs_per_protocol(wh: Warehouse, runs: DataFrame | None = None) -> DataFrame:
     """Run rows per protocol, per year and platform, with all-year and all-platform rows."""
-    return _breakdown(wh, "run_description")
+    return _breakdown(wh, "run_description", runs)
 
 
-def runs_per_instrument(wh: Warehouse) -> DataFrame:
+def runs_per_instrument(wh: Warehouse, runs: DataFrame | None = None) -> DataFrame:
     """Run rows per instrument name, per year and platform, with all-year and all-platform rows.
 
     Instruments sharing a name are counted together.
     """
-    return _breakdown(wh, "instrument_name")
+    return _breakdown(wh, "instrument_name", runs)
 
 
 def monthly_activity(wh: Warehouse) -> DataFrame:

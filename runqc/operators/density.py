@@ -114,20 +114,22 @@ def _grid_value(steps: int):
 def kde(values: DataFrame, groups: list[str], value: str = "value", steps: int = 200) -> DataFrame:
     """Exact kernel density per group on ``steps`` grid points.
 
-    Each value contributes to every grid point of its group; the contributions
-    are summed with a partial aggregate, so the shuffle carries at most
-    ``steps`` rows per group and task.  Cost is ``steps`` times the values.
+    Each distinct value contributes to every grid point of its group, as often as
+    it occurs; the contributions are summed with a partial aggregate, so the
+    shuffle carries at most ``steps`` rows per group and task.  Cost is ``steps``
+    times the distinct values.
     """
     values = _materialise(values, groups, value)
     stats = broadcast_if_small(bandwidth_stats(values, groups, value))
     grid = F.sequence(F.lit(0), F.lit(steps - 1))
     contrib = (
-        values.select(*groups, F.col(value).alias("_x"))
+        values.groupBy(*groups, F.col(value).alias("_x"))
+        .agg(F.count("*").alias("_w"))
         .join(stats.select(*groups, "lo", "hi", "bandwidth"), groups, "inner")
-        .select(*groups, "_x", "lo", "hi", "bandwidth", F.explode(grid).alias("grid_index"))
+        .select(*groups, "_x", "_w", "lo", "hi", "bandwidth", F.explode(grid).alias("grid_index"))
         .withColumn("_z", (_grid_value(steps) - F.col("_x")) / F.col("bandwidth"))
         .groupBy(*groups, "grid_index")
-        .agg(F.sum(F.exp(F.lit(-0.5) * F.col("_z") * F.col("_z"))).alias("_k"))
+        .agg(F.sum(F.col("_w") * F.exp(F.lit(-0.5) * F.col("_z") * F.col("_z"))).alias("_k"))
     )
     return _finish(contrib, stats, groups, steps)
 

@@ -506,15 +506,17 @@ def paired_metrics(info: DataFrame, metrics: DataFrame) -> tuple[DataFrame, Data
     return read, skipped
 
 
-def load_run_folder(wh: Warehouse, info: DataFrame, metrics: DataFrame) -> DataFrame:
+def load_run_folder(wh: Warehouse, info: DataFrame, metrics: DataFrame, info_files: DataFrame | None = None) -> DataFrame:
     """Load a landing of info and metrics files: runs first, then their paired metrics.
 
     Returns one row per landed row of either kind: ``table_name`` ('info' or
     'metrics'), ``source_file``, ``line_no``, ``status`` and ``reason``.
     Metrics files without an info file are reported as ``skipped``.
+    ``info_files`` names all info files (column source_file); by default they are
+    those that ``info`` has rows of.
     """
     info_staged = load_run_info(wh, info)
-    read, skipped = paired_metrics(info, metrics)
+    read, skipped = paired_metrics(info if info_files is None else info_files, metrics)
     metrics_staged = load_run_metrics(wh, read)
     return folder_result(info_staged, metrics_staged, skipped)
 

@@ -102,15 +102,16 @@ def protocol_runs(wh: Warehouse, runs: DataFrame | None = None) -> DataFrame:
     )
 
 
-def metrics_with_definitions(wh: Warehouse) -> DataFrame:
-    """Every stored metric row with its definition's name, unit and platform.
+def metrics_with_definitions(wh: Warehouse, metrics: DataFrame | None = None) -> DataFrame:
+    """Every stored metric row, or each of ``metrics``, with its definition's name, unit and platform.
 
     Undefined metrics keep their row with NULL definition columns.
     """
     defs = wh.dim("qc_metric_definitions").select(
         "metric_id", "metric_name", "unit", F.col("platform_id").alias("metric_platform_id")
     )
-    return wh.table("sequencing_qc_metrics").join(defs, "metric_id", "left").select(
+    metrics = wh.table("sequencing_qc_metrics") if metrics is None else metrics
+    return metrics.join(defs, "metric_id", "left").select(
         "run_id", "day_id", "metric_id", "value_number", "metric_name", "unit", "metric_platform_id"
     )
 

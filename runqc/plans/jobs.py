@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from runqc import functions as _functions
 from runqc.operators import activity as _activity
+from runqc.operators import control_rules as _control_rules
 from runqc.operators import density as _density
+from runqc.operators import effects as _effects
 from runqc.operators import ingest as _ingest
 from runqc.operators import metrics as _metrics
 from runqc.operators import models as _models
@@ -26,6 +28,7 @@ from runqc.operators import protocols as _protocols
 from runqc.operators import quality as _quality
 from runqc.operators import runs as _runs
 from runqc.operators import samples as _samples
+from runqc.operators import selections as _selections
 from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
@@ -234,19 +237,22 @@ def platforms(spark: SparkSession, root: str) -> DataFrame:
     return _activity.platforms(_wh(spark, root))
 
 
-def activity_totals(spark: SparkSession, root: str) -> DataFrame:
+def activity_totals(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Runs and samples per year and platform, with all-year and all-platform rows."""
-    return _activity.activity_totals(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _activity.activity_totals(wh, _select_runs(wh, **selection))
 
 
-def runs_per_protocol(spark: SparkSession, root: str) -> DataFrame:
+def runs_per_protocol(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Run rows per protocol, year and platform, with all-year and all-platform rows."""
-    return _activity.runs_per_protocol(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _activity.runs_per_protocol(wh, _select_runs(wh, **selection))
 
 
-def runs_per_instrument(spark: SparkSession, root: str) -> DataFrame:
+def runs_per_instrument(spark: SparkSession, root: str, **selection) -> DataFrame:
     """Run rows per instrument name, year and platform, with all-year and all-platform rows."""
-    return _activity.runs_per_instrument(_wh(spark, root))
+    wh = _wh(spark, root)
+    return _activity.runs_per_instrument(wh, _select_runs(wh, **selection))
 
 
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -379,9 +385,15 @@ def chemistry_run_counts(spark: SparkSession, root: str, model: str = _sequencer
     return _sequencers.chemistry_run_counts(_wh(spark, root), model)
 
 
-def sequencer_trend(spark: SparkSession, root: str, model: str = _sequencers.DEFAULT_MODEL) -> DataFrame:
-    """Day-ordered legacy Q30 series per part-number pair."""
-    return _sequencers.sequencer_trend(_wh(spark, root), model, "q30", "instrument_name")
+def sequencer_trend(
+    spark: SparkSession,
+    root: str,
+    model: str = _sequencers.DEFAULT_MODEL,
+    metric: str = "q30",
+    color_by: str = "instrument_name",
+) -> DataFrame:
+    """Day-ordered series of a legacy measure per part-number pair, tagged by instrument or protocol."""
+    return _sequencers.sequencer_trend(_wh(spark, root), model, metric, color_by)
 
 
 def yield_history(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +407,16 @@ def sigma_clipped_control_limits(spark: SparkSession, root: str) -> DataFrame:
     return _quality.sigma_clipped_control_limits(_wh(spark, root))
 
 
+def control_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Results of the positive control sample that break a laboratory control rule."""
+    return _control_rules.control_rule_violations(_wh(spark, root))
+
+
+def adjusted_metric_effects(spark: SparkSession, root: str) -> DataFrame:
+    """The effect of each instrument, chemistry and protocol on every metric, the others held equal."""
+    return _effects.adjusted_metric_effects(_wh(spark, root))
+
+
 def instrument_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Days where an instrument's metric level shifts."""
     return _quality.instrument_change_points(_wh(spark, root))
@@ -630,6 +652,16 @@ def protocol_report_all(spark: SparkSession, root: str) -> DataFrame:
     return _reports.protocol_report_all(_wh(spark, root), out)
 
 
+def run_report_all(spark: SparkSession, root: str) -> DataFrame:
+    """Details, metrics and cohort density curves of every run, written as three tables."""
+    return _reports.run_report_all(_wh(spark, root), scratch_path(spark, "run-report"))
+
+
+def selection_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, values and mean of each metric for every selection of the report pages."""
+    return _selections.selection_cube(_wh(spark, root))
+
+
 # -- learned views ----------------------------------------------------------------------------
 def yield_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted yield of every run, trained outside a held-out fifth."""

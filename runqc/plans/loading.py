@@ -12,7 +12,7 @@ from runqc.operators import ingest
 from runqc.operators.validate import check_contract
 from runqc.schema import TABLES
 from runqc.session import checkpointed
-from runqc.sources.csv import list_files, parse_csv_texts, read_headers, scan_csv
+from runqc.sources.csv import list_files, parse_csv_texts, read_headers, relative_path, scan_csv
 from runqc.warehouse import Warehouse
 
 
@@ -115,7 +115,10 @@ def load_drop_folder(wh: Warehouse, folder: str) -> DataFrame:
         return spark.createDataFrame([], f"{text}source_file string, line_no int, landed_at timestamp")
 
     info = scan(info_files, ingest.RUN_TEXT)
-    return ingest.load_run_folder(wh, info, scan(metric_files, ingest.METRIC_TEXT))
+    # An info file without rows still pairs with its metrics.
+    named = spark.createDataFrame([(path,) for path in info_files], "path string")
+    named = named.select(relative_path(F.col("path"), folder).alias("source_file"))
+    return ingest.load_run_folder(wh, info, scan(metric_files, ingest.METRIC_TEXT), named)
 
 
 def load_summary(outcome: DataFrame) -> DataFrame:

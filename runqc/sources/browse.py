@@ -83,7 +83,8 @@ def latest_rows(wh: Warehouse, table: str = "sequencing_run", limit: int = 100)
 def recent_metrics(wh: Warehouse, limit: int = 200) -> DataFrame:
     """The newest stored metric rows with their definitions; ``limit`` 0 gives no rows."""
     order = [F.col("day_id").desc(), F.col("run_id").asc(), F.col("metric_id").asc()]
-    top = metrics_with_definitions(wh).orderBy(*order).limit(int(limit))
+    newest = wh.table("sequencing_qc_metrics").orderBy(*order).limit(int(limit))
+    top = metrics_with_definitions(wh, newest)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *top.columns)
 
 

@@ -93,12 +93,16 @@ class Warehouse:
         return bool(self.locations(name))
 
     # -- reads ---------------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
-        """All rows of a table, base rows first; an unknown or absent table raises."""
+    def stored(self, name: str) -> DataFrame:
+        """All rows of a table with every stored column, also those that its spec lacks."""
         locs = self.locations(name)
         if not locs:
             raise FileNotFoundError(f"table {name!r} is not in the warehouse at {self.path}")
-        df = self.spark.read.parquet(*locs)
+        return self.spark.read.parquet(*locs)
+
+    def table(self, name: str) -> DataFrame:
+        """All rows of a table, base rows first; an unknown or absent table raises."""
+        df = self.stored(name)
         spec = TABLES.get(name)
         if spec is not None and set(spec.columns) <= set(df.columns):
             df = df.select(*spec.columns)
@@ -140,11 +144,15 @@ class Warehouse:
         return self.table(name)
 
     # -- writes --------------------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table; existing part files are never touched."""
+    def append(self, name: str, df: DataFrame, keep_more: bool = False) -> None:
+        """Add rows to a table; existing part files are never touched.
+
+        Columns that the table's spec lacks are dropped unless ``keep_more``.
+        """
         spec = TABLES.get(name)
         if spec is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+            more = [c for c in df.columns if c not in spec.columns] if keep_more else []
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], *more)
         df.write.mode("append").parquet(self.own_location(name))
         self._small.pop(name, None)
 
@@ -153,11 +161,11 @@ class Warehouse:
         df.write.parquet(f"{self.path}/{name}.v{self._version(name, complete=False) + 1}.parquet")
         self._small.pop(name, None)
 
-    def create(self, name: str, df: DataFrame) -> None:
+    def create(self, name: str, df: DataFrame, keep_more: bool = False) -> None:
         """Create a table that does not exist yet (refuses to overwrite)."""
         if self.exists(name):
             raise FileExistsError(f"table {name!r} already exists")
-        self.append(name, df)
+        self.append(name, df, keep_more)
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name].schema)

@@ -81,3 +81,22 @@ def test_file_names(spark):
     paths = ["incoming/2026-01-02/R1-sequencing-info.csv", "R-2-x-sequencing-metrics.csv", "plain.csv"]
     assert _one(spark, file_prefix, paths) == ["R1", "R-2-x", "plain.csv"]
     assert _one(spark, run_id_from_filename, paths) == ["R1", "R", "plain.csv"]
+
+
+def test_display_labels_rename_known_columns_only(spark):
+    from runqc.functions import display_labels
+    from runqc.schema import RUN_COLUMN_LABELS
+
+    shown = display_labels(spark.createDataFrame([("R1", 5, 1)], "run_id string, num_cycles int, other int"), RUN_COLUMN_LABELS)
+    assert shown.columns == ["Run ID", "Number of Cycles", "other"]
+    assert tuple(shown.first()) == ("R1", 5, 1)
+
+
+def test_activity_of_one_selection(spark, small):
+    from runqc.plans import jobs
+
+    whole = {tuple(r) for r in jobs.runs_per_protocol(spark, small).where("year = 2024 AND platform_id = 'ILLUMINA'").collect()}
+    chosen = jobs.runs_per_protocol(spark, small, year=2024, platform="ILLUMINA").where("year = 2024 AND platform_id = 'ILLUMINA'")
+    assert whole and {tuple(r) for r in chosen.collect()} == whole
+    total = jobs.activity_totals(spark, small, year=2024).where("year IS NULL AND platform_id IS NULL").first()
+    assert tuple(total) == (None, *tuple(jobs.activity_totals(spark, small).where("year = 2024 AND platform_id IS NULL").first())[1:])

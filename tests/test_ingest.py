@@ -200,6 +200,21 @@ def test_drop_folder_without_info_files_skips_its_metrics(spark, scratch):
     assert [(r["table_name"], r["line_no"], r["status"]) for r in outcome] == [("metrics", 1, "skipped")]
 
 
+def test_info_file_without_rows_does_not_hide_its_metrics(spark, scratch):
+    import os
+
+    from runqc.plans.loading import load_drop_folder
+
+    wh = _warehouse(spark, f"{scratch}/wh")
+    os.makedirs(f"{scratch}/drop")
+    with open(f"{scratch}/drop/R0-sequencing-info.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(TABLES["sequencing_run"].columns) + "\n")
+    with open(f"{scratch}/drop/R0-sequencing-metrics.csv", "w", encoding="utf-8") as fh:
+        fh.write("run_id,day_id,metric_id,value_number\nR0,2026-01-01,Y,1\n")
+    outcome = load_drop_folder(wh, f"{scratch}/drop").collect()
+    assert [(r["table_name"], r["line_no"], r["status"]) for r in outcome] == [("metrics", 1, "duplicate")]
+
+
 def test_csv_load_needs_only_the_headers_of_its_contract(spark, scratch):
     import json
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runqc import Warehouse
 from runqc.operators import ingest, metrics, protocols, quality
 from runqc.schema import TABLES
-from runqc.sources.csv import scan_csv
+from runqc.sources.csv import read_headers, scan_csv
 
 DAY = dt.date(2024, 1, 1)
 
@@ -36,9 +36,7 @@ def test_missing_csv_file_raises_and_empty_one_has_no_rows(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         scan_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "gone.csv")])
     (tmp_path / "wide.csv").write_text(wide)
-    from runqc.sources.csv import _header
-
-    assert len(_header(str(tmp_path / "wide.csv"))) == 9001
+    assert len(read_headers(spark, [str(tmp_path / "wide.csv")]).first()["header"]) == 9001
 
 
 def test_a_rewritten_table_gives_fresh_metrics(spark, scratch):

@@ -64,6 +64,27 @@ def test_snapshot_restore_equal_with_nan_and_null(spark, scratch):
         snapshot.restore(f"{scratch}/snap", target)
 
 
+def test_snapshot_keeps_columns_that_the_table_spec_lacks(spark, scratch):
+    spark.createDataFrame([("R1", "x", "y", 5)], "run_id string, run_description string, run_type string, bench int").write.parquet(f"{scratch}/src/runs.parquet")
+    snapshot.snapshot(Warehouse(spark, f"{scratch}/src"), f"{scratch}/snap")
+    target = Warehouse(spark, f"{scratch}/dst")
+    snapshot.restore(f"{scratch}/snap", target)
+    assert target.stored("runs").first()["bench"] == 5
+    assert target.table("runs").columns == ["run_id", "run_description", "run_type"]
+
+
+def test_a_replaced_table_has_only_the_new_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for rows in ([(1,)], [(2,), (3,)]):
+        wh.replace("notes", spark.createDataFrame(rows, "n int"))
+    # A replacement that was interrupted has no mark of success.
+    spark.createDataFrame([(9,)], "n int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/notes.v3.parquet")
+    assert sorted(r.n for r in wh.table("notes").collect()) == [2, 3]
+    wh.replace("notes", wh.table("notes").where("n > 2"))
+    wh.append("notes", spark.createDataFrame([(7,)], "n int"))
+    assert sorted(r.n for r in wh.table("notes").collect()) == [3, 7]
+
+
 def test_browse_refuses_unknown_tables_and_orders(spark, small):
     wh = Warehouse(spark, small)
     with pytest.raises(ValueError):
