@@ -2,24 +2,21 @@
 
 Every document becomes token ids and an end id.  Full windows are sequences of
 their own; what is left of each document is indexed for retrieval by BM25.  A
-seed piece opens a sequence, the best-scoring unused pieces of the whole corpus
-follow until the window is full, and the last one is cut there; its rest can be
-used again.  So only the last sequence has room left.
-
-The index is stored in shards.  Many seeds are scored against all shards at
-once, and the merged results are used only as far down as no shard can hold a
-better piece, so the shards do not change which neighbours are found.  The work
-grows with the square of the corpus.
+seed piece opens a sequence, its best-scoring unused neighbours follow until the
+window is full, and the last one is cut there; its rest can be used again.
+
+The index is sharded by content, so that neighbours share a shard: pieces are
+ordered by weighted min-hashes of their tokens, which alike pieces have in common,
+and a shard is a stretch of that order.  Each shard fills its own windows and
+hands what is left to the next, so that one sequence per task has room left.  The
+work grows in proportion to the corpus.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-import pickle
 import struct
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,32 +28,37 @@ from pyspark.sql import functions as F
 from runqc.llm.tasks import Staged, map_batches, text_key
 from runqc.llm.tokens import encoder
 
-# Tokens, and pieces, per shard of the index: up to 16 MB of ids in one task.
-SHARD_TOKENS, SHARD_PIECES = 4_000_000, 8192
+# Tokens and pieces in a shard of the index, and tokens in a task: up to 32 MB of ids.
+SHARD_TOKENS, SHARD_PIECES = 400_000, 8192
+TASK_TOKENS = 8_000_000
 
-# Seeds that are scored in one pass over the index, and about how many pieces
-# each gets back: more than all of these seeds use up together.
-SEEDS, FOUND = 1000, 3000
-
-# Tokens in this share of a shard's pieces are scored by a matrix product.
-COMMON = 0.02
+# Min-hashes of a piece: the later ones order pieces that agree in the earlier.
+HASHES = 3
 
 # The usual BM25 settings: how fast repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
 
 _TASK_SHIFT = 40
-_PIECES = "piece_id long, doc_id long, text_key long, start long, length int, doc_tokens long, ids binary"
-_INDEX_NAMES = ["shard", "piece_ids", "lengths", "postings"]
-_INDEX = "shard int, piece_ids binary, lengths binary, postings binary"
-_PLACES = "sequence_id long, offset long, piece_id long, begin long, taken long"
+_PIECES = "piece_id long, doc_id long, text_key long, start long, length int, doc_tokens long, content array<int>, ids binary"
+_PACKED = "sequence_id long, offset long, doc_id long, text_key long, start long, length long, doc_tokens long, ids binary"
+
+
+def _priorities(size: int) -> np.ndarray:
+    """A random rank of every token id for each min-hash; the lower an id's frequency, the earlier.
+
+    Tokenizers number their merges by falling frequency, so the id stands for it.
+    """
+    drawn = np.random.default_rng(5).exponential(size=(HASHES, size)) / np.log2(np.arange(size) + 2) ** 2
+    return drawn.argsort(axis=1).argsort(axis=1).astype(np.int32)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
-    """The ids of every document and its end id, cut at multiples of ``window``."""
+    """The ids of every document and its end id, cut at multiples of ``window``, with min-hashes."""
     end = struct.pack("<I", end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, next_id = encoder(tokenizer), TaskContext.get().partitionId() << _TASK_SHIFT
+        ranks = _priorities(1 << 16)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = []
@@ -64,13 +66,15 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
                     ids = encode(text) + end
                     for i in range(0, len(ids), 4 * window):
                         part = ids[i : i + 4 * window]
-                        rows.append((next_id, doc_id, key, i // 4, len(part) // 4, len(ids) // 4, part))
+                        # Larger vocabularies share ranks, which costs neighbours but no tokens.
+                        content = ranks[:, np.frombuffer(part, np.uint32) % ranks.shape[1]].min(axis=1)
+                        rows.append((next_id, doc_id, key, i // 4, len(part) // 4, len(ids) // 4, content, part))
                         next_id += 1
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=names), schema=types, preserve_index=False)
 
     types = pa.schema(
         [("piece_id", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64())]
-        + [("length", pa.int32()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
+        + [("length", pa.int32()), ("doc_tokens", pa.int64()), ("content", pa.list_(pa.int32())), ("ids", pa.binary())]
     )
     names = types.names
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
@@ -84,15 +88,17 @@ def token_weights(pieces: DataFrame) -> tuple[np.ndarray, float]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        counts = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                distinct = np.unique(np.frombuffer(ids, "<u4"))
-                if distinct[-1] >= len(seen):
-                    seen = np.pad(seen, (0, int(distinct[-1]) + 1 - len(seen)))
-                seen[distinct] += 1
-        token = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(seen[token])], ["token", "n"])
+            for ids in batch.column(0):
+                tokens = np.frombuffer(ids.as_py(), np.uint32)
+                if tokens.max() >= len(counts):
+                    counts = np.pad(counts, (0, int(tokens.max()) + 1 - len(counts)))
+                seen = np.zeros(len(counts), bool)
+                seen[tokens] = True
+                counts += seen
+        token = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(counts[token])], ["token", "n"])
 
     n, mean = pieces.agg(F.count("*"), F.avg("length")).first()
     # One row per token of the vocabulary comes back.
@@ -108,103 +114,51 @@ class InvertedIndex:
     """BM25 postings of one shard, by token: the pieces with it and their scores."""
 
     def __init__(self, pieces: list[np.ndarray], weights: np.ndarray, mean_length: float):
-        tokens, docs, scores = [], [], []
-        for i, ids in enumerate(pieces):
-            distinct, n = np.unique(ids, return_counts=True)
-            weighed = weights[distinct] > 0
-            distinct, n = distinct[weighed], n[weighed]
-            tokens.append(distinct)
-            docs.append(np.full(len(distinct), i))
-            scores.append(weights[distinct] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean_length)))
-        token = np.concatenate(tokens)
-        order = np.argsort(token, kind="stable")
-        self._tokens, self._docs = token[order].astype(np.int32), np.concatenate(docs)[order].astype(np.int32)
-        self._scores = np.concatenate(scores)[order].astype(np.float32)
-        self._n, self._n_tokens = len(pieces), len(weights)
-
-    def queries(self) -> list[np.ndarray]:
-        """The tokens with a weight of every piece."""
-        ends = np.cumsum(np.bincount(self._docs, minlength=self._n))
-        return np.split(self._tokens[np.argsort(self._docs, kind="stable")], ends[:-1])
-
-    def scores(self, queries: list[np.ndarray], pieces: np.ndarray) -> np.ndarray:
-        """The scores of ``pieces`` (ascending) against each query, one row per query."""
-        column = np.full(self._n, -1)
-        column[pieces] = np.arange(len(pieces))
-        wanted = column[self._docs] >= 0
-        tokens, docs, scores = self._tokens[wanted], column[self._docs[wanted]], self._scores[wanted]
-        asked = np.concatenate(queries)
-        order = np.argsort(asked, kind="stable")
-        asked, rows = asked[order], np.repeat(np.arange(len(queries)), [len(q) for q in queries])[order]
-
-        n_with = np.bincount(tokens, minlength=self._n_tokens)
-        common = np.flatnonzero(n_with > COMMON * len(pieces))
-        place = np.full(self._n_tokens, -1)
-        place[common] = np.arange(len(common))
-        left, right = np.zeros((len(queries), len(common)), np.float32), np.zeros((len(common), len(pieces)), np.float32)
-        at = place[asked]
-        left[rows[at >= 0], at[at >= 0]] = 1
-        at = place[tokens]
-        right[at[at >= 0], docs[at >= 0]] = scores[at >= 0]
-        total = left @ right
-
-        rare = np.unique(asked[(place[asked] < 0) & (n_with[asked] > 0)])
-        spans = [np.searchsorted(x, rare, side).tolist() for x in (asked, tokens) for side in ("left", "right")]
-        for a, b, c, d in zip(*spans, strict=True):
-            total[rows[a:b, None], docs[c:d]] += scores[c:d]
-        return total
+        lengths = np.array([len(ids) for ids in pieces])
+        tokens = np.concatenate(pieces)
+        piece = np.repeat(np.arange(len(pieces)), lengths)
+        weighed = weights[tokens] > 0
+        # One number per token and piece, in order of tokens.
+        posting, n = np.unique(tokens[weighed].astype(np.int64) * len(pieces) + piece[weighed], return_counts=True)
+        token, self._pieces = np.divmod(posting, len(pieces))
+        saturated = n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[self._pieces] / mean_length))
+        self._scores = weights[token] * saturated
+        self._ends = np.searchsorted(token, np.arange(len(weights)), "right")
+        self._tokens, self._n = pieces, len(pieces)
 
     def neighbours(self, piece: int) -> np.ndarray:
         """All pieces by falling score against the tokens of one piece; ties by position."""
-        return np.argsort(-self.scores([self.queries()[piece]], np.arange(self._n))[0], kind="stable")
-
-    def best(self, queries: list[np.ndarray], pieces: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``n`` best of ``pieces`` for each query, in any order, and their scores."""
-        scores = self.scores(queries, pieces)
-        if n >= len(pieces):
-            return np.broadcast_to(pieces, scores.shape), scores
-        top = np.argpartition(scores, len(pieces) - n, axis=1)[:, len(pieces) - n :]
-        return pieces[top], np.take_along_axis(scores, top, 1)
+        asked = np.unique(self._tokens[piece])
+        starts = np.where(asked > 0, self._ends[asked - 1], 0)
+        sizes = self._ends[asked] - starts
+        at = np.repeat(starts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+        return np.argsort(-np.bincount(self._pieces[at], self._scores[at], self._n), kind="stable")
 
 
 def fill_windows(
-    search: Callable, queries: Iterator[np.ndarray], lengths: np.ndarray, window: int
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """(sequence, offset, piece, start in the piece, length) until all pieces are used up.
+    index: InvertedIndex, lengths: list[int], window: int, last: bool = True
+) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
+    """Fill windows from seeds and their neighbours until the pieces are used up.
 
-    ``queries`` has the tokens of each piece, in order.  ``search`` takes some
-    of them and a mask of the unused pieces; for each query it returns pieces,
-    their scores, and the score from which on no unused piece is missing.
+    Returns (window, offset, piece, start in the piece, length) of all places, and
+    how much of each piece is used.  Unless ``last``, what is too little for a
+    window stays unused.
     """
-    unused, begin = np.ones(len(lengths), bool), np.zeros(len(lengths), np.int64)
-    sequence, offset = 0, 0
-    seeds, waiting = enumerate(queries), []
-    while unused.any():
-        waiting += itertools.islice((s for s in seeds if unused[s[0]]), SEEDS - len(waiting))
-        done = 0
-        for (seed, _), pieces, scores, least in zip(waiting, *search([q for _, q in waiting], unused), strict=True):
-            if offset or unused[seed]:
-                scores = np.where(unused[pieces], scores, -np.inf)
-                while True:
-                    best = scores.argmax()
-                    if offset and (scores[best] == -np.inf or scores[best] < least):
-                        break
-                    piece = int(pieces[best]) if offset else seed
-                    take = int(min(lengths[piece] - begin[piece], window - offset))
-                    yield sequence, offset, piece, int(begin[piece]), take
-                    begin[piece] += take
-                    offset += take
-                    if begin[piece] == lengths[piece]:
-                        unused[piece] = False
-                        scores[pieces == piece] = -np.inf
-                    if offset == window:
-                        sequence, offset = sequence + 1, 0
-                        break
-                if offset:
-                    # What was found is used up: this sequence goes on after a new search.
-                    break
-            done += 1
-        waiting = waiting[done:]
+    places, used, left, n = [], [0] * len(lengths), sum(lengths), 0
+    for seed in range(len(lengths)):
+        while used[seed] < lengths[seed] and left and (last or left >= window):
+            offset, others = 0, None
+            piece = seed
+            while offset < window and left:
+                take = min(lengths[piece] - used[piece], window - offset)
+                if take:
+                    places.append((n, offset, piece, used[piece], take))
+                    used[piece], offset, left = used[piece] + take, offset + take, left - take
+                if offset < window and left:
+                    others = iter(index.neighbours(seed).tolist()) if others is None else others
+                    piece = next(others)
+            n += 1
+    return places, used
 
 
 def pack(
@@ -213,6 +167,7 @@ def pack(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = SHARD_TOKENS,
+    task_tokens: int = TASK_TOKENS,
 ) -> DataFrame:
     """All documents in sequences of at most ``window`` tokens, one row per piece.
 
@@ -230,75 +185,46 @@ def pack(
         *["doc_id", "text_key", "start", F.col("length").cast("long").alias("length"), "doc_tokens", "ids"],
     )
     rests = pieces.where(F.col("length") < window)
-    places = _places(rests, window, shard_tokens)
-    ids = F.expr("substring(ids, cast(4 * begin + 1 AS int), cast(4 * taken AS int))")
-    packed = rests.join(places, "piece_id").select(
-        "sequence_id",
-        "offset",
-        *["doc_id", "text_key", (F.col("start") + F.col("begin")).alias("start"), F.col("taken").alias("length")],
-        *["doc_tokens", ids.alias("ids")],
-    )
-    return full.unionByName(packed)
+    weights, mean_length = token_weights(rests)
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << _TASK_SHIFT
+        waiting, n_tokens = [], 0
+
+        def shard(last: bool) -> pa.RecordBatch:
+            nonlocal next_id, waiting, n_tokens
+            ids = [np.frombuffer(row[4], np.uint32) for row in waiting]
+            places, used = fill_windows(InvertedIndex(ids, weights, mean_length), [len(i) for i in ids], window, last)
+            rows = []
+            for sequence, offset, piece, begin, taken in places:
+                doc_id, key, start, doc_tokens, part = waiting[piece]
+                ids = part[4 * begin : 4 * (begin + taken)]
+                rows.append((next_id + sequence, offset, doc_id, key, start + begin, taken, doc_tokens, ids))
+            next_id += places[-1][0] + 1 if places else 0
+            # What is left of a piece goes on as a piece of its own.
+            waiting = [
+                (doc_id, key, start + u, doc_tokens, part[4 * u :])
+                for (doc_id, key, start, doc_tokens, part), u in zip(waiting, used, strict=True)
+                if 4 * u < len(part)
+            ]
+            n_tokens = sum(len(row[4]) // 4 for row in waiting)
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, types, strict=True)], schema=types)
 
-def _places(rests: DataFrame, window: int, shard_tokens: int) -> DataFrame:
-    """Where each piece goes: sequence_id, offset, piece_id, begin (in the piece) and taken (ids).
+        for batch in batches:
+            for row in zip(*(column for column in batch.columns), strict=True):
+                waiting.append(tuple(value.as_py() for value in row))
+                n_tokens += len(waiting[-1][4]) // 4
+                if n_tokens >= shard_tokens or len(waiting) >= SHARD_PIECES and n_tokens >= window:
+                    yield shard(last=False)
+        if waiting:
+            yield shard(last=True)
 
-    The driver keeps the id, length and state of every piece, about 30 bytes each.
-    """
-    spark = rests.sparkSession
-    weights, mean_length = token_weights(rests)
-    n_pieces, total = rests.agg(F.count("*"), F.sum("length")).first()
-    if not n_pieces:
-        return spark.createDataFrame([], _PLACES)
-    shards = max(math.ceil(total / shard_tokens), math.ceil(n_pieces / SHARD_PIECES))
-
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("piece_id")
-        index = InvertedIndex([np.frombuffer(b, "<u4") for b in shard["ids"].to_pylist()], weights, mean_length)
-        parts = [shard["piece_id"].to_numpy().tobytes(), shard["length"].to_numpy().tobytes(), pickle.dumps(index)]
-        return pa.table([shard["shard"][:1], *[pa.array([p], pa.binary()) for p in parts]], _INDEX_NAMES)
-
-    dealt = rests.withColumn("shard", F.pmod(F.xxhash64("piece_id"), F.lit(shards)).cast("int"))
-    built = dealt.select("shard", "piece_id", "length", "ids").groupBy("shard").applyInArrow(build, _INDEX)
-    index = Staged(built, "packing-index").rows
-    known = index.select("shard", "piece_ids", "lengths").orderBy("shard").collect()
-    piece_ids = np.concatenate([np.frombuffer(r.piece_ids, np.int64) for r in known])
-    lengths = np.concatenate([np.frombuffer(r.lengths, np.int32) for r in known])
-    ends = np.cumsum([len(r.lengths) // 4 for r in known]).tolist()
-    spans = {r.shard: (a, b) for r, a, b in zip(known, [0, *ends], ends, strict=False)}
-
-    def queries() -> Iterator[np.ndarray]:
-        for shard in spans:
-            yield from pickle.loads(index.where(F.col("shard") == shard).first().postings).queries()
-
-    def search(asked: list[np.ndarray], unused: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bits, n = np.packbits(unused), math.ceil(FOUND / len(spans)) + 20
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mask = np.unpackbits(bits)
-            for batch in batches:
-                for shard, postings in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    start, end = spans[shard]
-                    pieces = np.flatnonzero(mask[start:end])
-                    if len(pieces):
-                        best, scores = pickle.loads(postings).best(asked, pieces, n)
-                        found = [(best + start).astype(np.int32).tobytes(), scores.tobytes()]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([len(pieces) > n]), *[pa.array([f], pa.binary()) for f in found]], ["more", "pieces", "scores"]
-                        )
-
-        rows = map_batches(index.select("shard", "postings"), score, "more boolean, pieces binary, scores binary").collect()
-        pieces = [np.frombuffer(r.pieces, np.int32).reshape(len(asked), -1) for r in rows]
-        scores = [np.frombuffer(r.scores, np.float32).reshape(len(asked), -1) for r in rows]
-        # A shard with more pieces has none above the last that it gave.
-        least = [s.min(1) for r, s in zip(rows, scores, strict=True) if r.more]
-        floor = np.max(least, 0) if least else np.full(len(asked), -np.inf)
-        return np.concatenate(pieces, 1), np.concatenate(scores, 1), floor
-
-    placed, parts = fill_windows(search, queries(), lengths, window), []
-    while rows := list(itertools.islice(placed, 200_000)):
-        sequence, offset, piece, begin, taken = np.array(rows, np.int64).T
-        table = pa.table([sequence, offset, piece_ids[piece], begin, taken], ["sequence_id", "offset", "piece_id", "begin", "taken"])
-        parts.append(Staged(spark.createDataFrame(table, _PLACES), "places").rows)
-    return reduce(DataFrame.unionByName, parts)
+    types = pa.schema(
+        [(name, pa.int64()) for name in ("sequence_id", "offset", "doc_id", "text_key", "start", "length", "doc_tokens")]
+        + [("ids", pa.binary())]
+    )
+    tasks = math.ceil((rests.agg(F.sum("length")).first()[0] or 1) / task_tokens)
+    order = [*(F.col("content")[i] for i in range(HASHES)), F.col("piece_id")]
+    dealt = rests.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return full.unionByName(map_batches(dealt.select("doc_id", "text_key", "start", "doc_tokens", "ids"), fill, _PACKED))

@@ -100,10 +100,25 @@ def test_neighbours_are_ranked_by_bm25():
     assert index.neighbours(0).tolist() == [0, 2, 3, 1]
 
 
-def test_neighbours_come_from_the_whole_corpus(spark, plain_ids, monkeypatch):
+def test_neighbours_equal_a_direct_bm25_ranking():
+    rng = np.random.default_rng(1)
+    pieces = [rng.integers(0, 30, rng.integers(1, 40)) for _ in range(50)]
+    weights = rng.integers(0, 4, 30).astype(np.float32)
+    mean = float(np.mean([len(p) for p in pieces]))
+    index = packing.InvertedIndex(pieces, weights, mean)
+
+    def score(seed, ids):
+        n = np.array([(ids == token).sum() for token in set(seed.tolist())])
+        norm = packing.K1 * (1 - packing.B + packing.B * len(ids) / mean)
+        return float((weights[list(set(seed.tolist()))] * n * (packing.K1 + 1) / (n + norm)).sum())
+
+    for i, seed in enumerate(pieces):
+        scores = np.array([score(seed, ids) for ids in pieces])
+        assert np.allclose(scores[index.neighbours(i)], np.sort(scores)[::-1], rtol=1e-5)
+
+
+def test_neighbours_come_from_the_whole_corpus(spark, plain_ids):
     """Made-up texts of equal length on 40 subjects, four of each, in sequences of two."""
-    monkeypatch.setattr(packing, "SEEDS", 7)
-    monkeypatch.setattr(packing, "FOUND", 10)
     letters = "abcdefghijklmnopqrstuvwxyz"
     words = [w for a in letters for b in letters if len(plain_ids(w := f" {a}{b}")) == 1]
     texts = [(i, "".join(words[i % 40 * 4 :][:4])) for i in range(160)]
