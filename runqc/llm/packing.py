@@ -19,7 +19,6 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -48,8 +47,8 @@ def _priorities(size: int) -> np.ndarray:
 
     Tokenizers number their merges by falling frequency, so the id stands for it.
     """
-    drawn = np.random.default_rng(5).exponential(size=(HASHES, size)) / np.log2(np.arange(size) + 2) ** 2
-    return drawn.argsort(axis=1).argsort(axis=1).astype(np.int32)
+    drawn = np.random.default_rng(5).exponential(size=(size, HASHES)) / np.log2(np.arange(size) + 2)[:, None] ** 2
+    return drawn.argsort(axis=0).argsort(axis=0).astype(np.int32)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
@@ -67,16 +66,16 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
                     for i in range(0, len(ids), 4 * window):
                         part = ids[i : i + 4 * window]
                         # Larger vocabularies share ranks, which costs neighbours but no tokens.
-                        content = ranks[:, np.frombuffer(part, np.uint32) % ranks.shape[1]].min(axis=1)
+                        content = ranks[np.frombuffer(part, np.uint32) % len(ranks)].min(axis=0).tolist()
                         rows.append((next_id, doc_id, key, i // 4, len(part) // 4, len(ids) // 4, content, part))
                         next_id += 1
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=names), schema=types, preserve_index=False)
+                columns = [pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=types)
 
     types = pa.schema(
         [("piece_id", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64())]
         + [("length", pa.int32()), ("doc_tokens", pa.int64()), ("content", pa.list_(pa.int32())), ("ids", pa.binary())]
     )
-    names = types.names
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     return map_batches(source, cut, _PIECES)
 
@@ -88,15 +87,17 @@ def token_weights(pieces: DataFrame) -> tuple[np.ndarray, float]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1, np.int64)
+        counts, last = np.zeros(1, np.int64), np.zeros(1, np.int64)
         for batch in batches:
             for ids in batch.column(0):
                 tokens = np.frombuffer(ids.as_py(), np.uint32)
                 if tokens.max() >= len(counts):
                     counts = np.pad(counts, (0, int(tokens.max()) + 1 - len(counts)))
-                seen = np.zeros(len(counts), bool)
-                seen[tokens] = True
-                counts += seen
+                    last = np.zeros(len(counts), np.int64)
+                # Of a token that a piece repeats, the last place counts.
+                places = np.arange(len(tokens))
+                last[tokens] = places
+                counts[tokens[last[tokens] == places]] += 1
         token = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(counts[token])], ["token", "n"])
 
