@@ -10,44 +10,28 @@ rarest in the corpus first, and the join prunes by it without losing a match:
 - position: enough words are left behind the shared word, on both sides.
 
 What remains is verified on the whole sets.  Phrases are templates that must be
-contained in full and whose words must also stand side by side.
+contained in full and whose words must also stand side by side.  A notice also
+needs its marks, the words side by side that tell it from similar notices.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runqc.llm.license_texts import MARKS, NOTICES, PHRASES
 from runqc.llm.tasks import Staged, text_key
 
-# Short names of licenses, by label.
-PHRASES = {
-    "apache": "apache license",
-    "cc-by": "cc by",
-    "gpl": "gnu general public license",
-    "mit": "mit license",
-}
-
-# License notices, by label.
-NOTICES = {
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc-4.0": "licensed under cc by nc 4 0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4 0",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3",
-    "mit-notice": "released under the mit license",
-    "mpl-2.0": "subject to the terms of the mozilla public license version 2 0",
-    "reserved": "copyright all rights reserved",
-}
-
 # Share of a notice's words that a block must contain.
 MIN_CONTAINED = 0.8
 
-# Words from one block's start to the next; blocks are twice as long, so any
-# text of up to STEP words lies whole in the block in whose first half it starts.
-STEP = 32
+# Words from one block's start to the next, for the shortest templates.  Blocks
+# are twice as long, so any text of up to a step's words lies whole in the block
+# in whose first half it starts.  Longer templates double the step until they fit.
+MIN_STEP = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -59,24 +43,34 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(_WORD), F.lit(0))
 
 
-def _prefixes(documents: DataFrame, templates: list[tuple]) -> tuple[list[str], DataFrame]:
+def _split(text: str) -> list[str]:
+    """The words of a template."""
+    return re.findall(_WORD, text.translate(str.maketrans(_UPPER, _LOWER)))
+
+
+def _step(size: int) -> int:
+    """Words between the blocks in which a template of this many words is sought."""
+    return max(MIN_STEP, 1 << (size - 1).bit_length())
+
+
+def _prefixes(documents: DataFrame, templates: list[tuple]) -> tuple[list[str], list[tuple]]:
     """The templates' words in global order, and the join's index of template prefixes."""
-    vocabulary = sorted({w for _, _, text, _ in templates for w in text.split()})
-    found = documents.select(F.explode_outer(F.array_intersect(words(F.col("text")), _literal(vocabulary))).alias("word"))
+    vocabulary = sorted({w for _, _, phrase, _, _ in templates for w in phrase})
+    found = documents.select(F.explode(F.array_intersect(_literal(vocabulary), words(F.col("text")))).alias("word"))
     # At most one row per template word comes back.
-    counts = dict(found.where("word IS NOT NULL").groupBy("word").count().collect())
+    counts = dict(found.groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+    rank = {word: i for i, word in enumerate(order)}
     index = []
-    for label, kind, text, share in templates:
-        own = sorted(set(text.split()), key=order.index)
+    for label, kind, phrase, share, marks in templates:
+        own = sorted(set(phrase), key=rank.get)
         need = math.ceil(share * len(own))
         for position, word in enumerate(own[: len(own) - need + 1]):
-            index.append((word, position, label, kind, text.split(), own, need))
-    schema = "word string, position int, label string, kind string, phrase array<string>, own array<string>, need int"
-    return order, documents.sparkSession.createDataFrame(index, schema)
+            index.append((word, _step(len(phrase)), position, label, kind, phrase, own, need, marks))
+    return order, index
 
 
-def _literal(values: list[str]) -> Column:
+def _literal(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
@@ -85,38 +79,48 @@ def license_matches(
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
     min_contained: float = MIN_CONTAINED,
+    marks: dict[str, list[str]] = MARKS,
 ) -> DataFrame:
     """Every match of a template: doc_id, text_key, label, kind, place and contained share.
 
     ``place`` is the first word of a phrase, or of the block that holds a
-    notice, in words from 0.  Repeated rows give one match.
+    notice, in words from 0.  ``notices`` may be whole license texts of any
+    length; a notice without ``marks`` matches by its share of words alone.
+    Repeated rows give one match.
     """
-    templates = [(k, "phrase", v, 1.0) for k, v in phrases.items()]
-    templates += [(k, "notice", v, min_contained) for k, v in notices.items()]
-    if max(len(t[2].split()) for t in templates) > STEP:
-        raise ValueError(f"templates have at most {STEP} words")
-    order, index = _prefixes(documents, templates)
-    rare = [r.word for r in index.select("word").distinct().collect()]
+    templates = [(k, "phrase", _split(v), 1.0, []) for k, v in phrases.items()]
+    templates += [(k, "notice", _split(v), min_contained, marks.get(k, [])) for k, v in notices.items()]
+    order, entries = _prefixes(documents, templates)
+    schema = """word string, step int, position int, label string, kind string, phrase array<string>,
+                own array<string>, need int, marks array<string>"""
+    index = documents.sparkSession.createDataFrame(entries, schema)
+    rare = _literal(sorted({e[0] for e in entries}))
+    steps = _literal(sorted({e[1] for e in entries}))
 
     split = documents.select("doc_id", text_key().alias("text_key"), words(F.col("text")).alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.ceil(F.size("words") / STEP) - 1, F.lit(0)).cast("int"))
-    cut = F.transform(starts, lambda k: F.slice("words", k * STEP + 1, 2 * STEP))
-    blocks = split.select("doc_id", "text_key", F.posexplode_outer(cut).alias("no", "block"))
+    # Only texts with a word of some prefix are cut into blocks.
+    sized = split.where(F.arrays_overlap("words", rare)).select("*", F.explode(steps).alias("step"))
+    starts = F.sequence(F.lit(0), (F.ceil(F.size("words") / F.col("step")) - 1).cast("int"))
+    cut = F.transform(starts, lambda k: F.slice("words", k * F.col("step") + 1, 2 * F.col("step")))
+    blocks = sized.select("doc_id", "text_key", "step", F.posexplode(cut).alias("no", "block"))
     # The block's template words, in the global order.
-    known = blocks.withColumn("known", F.array_intersect(_literal(order), "block"))
-    probes = known.select("*", F.explode(F.array_intersect("known", _literal(rare))).alias("word"))
+    known = blocks.where(F.arrays_overlap("block", rare)).withColumn("known", F.array_intersect(_literal(order), "block"))
+    probes = known.select("*", F.explode(F.array_intersect("known", rare)).alias("word"))
     left = F.least(F.size("own") - F.col("position"), F.size("known") - F.array_position("known", F.col("word")) + 1)
-    pairs = probes.join(F.broadcast(index), "word").where((F.size("known") >= F.col("need")) & (left >= F.col("need")))
+    pairs = probes.join(F.broadcast(index), ["word", "step"])
+    pairs = pairs.where((F.size("known") >= F.col("need")) & (left >= F.col("need")))
     shared = F.size(F.array_intersect("known", "own"))
-    verified = pairs.where(shared >= F.col("need")).withColumn("contained", shared / F.size("own"))
+    line = F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" "))
+    marked = F.forall("marks", lambda m: F.contains(line, F.concat(F.lit(" "), m, F.lit(" "))))
+    verified = pairs.where((shared >= F.col("need")) & marked).withColumn("contained", shared / F.size("own"))
     side_by_side = F.filter(
-        F.sequence(F.lit(0), F.lit(STEP - 1)),
+        F.sequence(F.lit(0), F.col("step") - 1),
         lambda p: F.slice("block", p + 1, F.size("phrase")) == F.col("phrase"),
     )
     places = F.when(F.col("kind") == "phrase", side_by_side).otherwise(F.array(F.lit(0)))
-    return verified.select(
-        "doc_id", "text_key", "label", "kind", "contained", (F.col("no") * STEP).alias("first"), F.explode(places).alias("at")
-    ).select("doc_id", "text_key", "label", "kind", (F.col("first") + F.col("at")).alias("place"), "contained").distinct()
+    found = verified.select("doc_id", "text_key", "label", "kind", "contained", "no", "step", F.explode(places).alias("at"))
+    place = (F.col("no") * F.col("step") + F.col("at")).alias("place")
+    return found.select("doc_id", "text_key", "label", "kind", place, "contained").distinct()
 
 
 def scan_licenses(documents: DataFrame, **templates) -> DataFrame:

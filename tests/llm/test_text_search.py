@@ -76,7 +76,7 @@ def test_license_places_match_brute_force(spark, rows):
         row = found[i]
         assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == brute_phrases(text)
     assert found[0].labels == "apache,apache-2.0" and found[0].score == 1
-    assert found[1].labels == "cc-by,cc-by-nc-4.0,cc-by-sa-4.0"
+    assert found[1].labels == "cc-by,cc-by-nc-4.0"
     assert (found[7].labels, found[7].score) == ("", 0)
     assert license_scan.scan_licenses(documents.limit(0)).count() == 0
 
@@ -89,3 +89,26 @@ def test_block_matches_equal_full_comparison(spark, rows):
     found = license_scan.license_matches(documents, {}, {"n": notice}, 4 / 6)
     contained = {i for i, t in enumerate(texts) if len(set(t.split()) & set(notice.split())) >= 4}
     assert {r.doc_id for r in found.collect()} == contained
+
+
+def test_similar_notices_are_told_apart(spark):
+    """Made-up uses of license notices, and the permission text of a license without its name."""
+    permission = license_scan.NOTICES["mit-text"]
+    filler = "some words before the text " * 37
+    labels = {
+        "Released under the GNU General Public License": "gpl",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "Released in May. Under the terms of our driving license": "",
+        "Released under the MIT License.": "mit,mit-notice",
+        "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa-4.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
+        permission: "mit-text",
+        f"{filler}{permission.replace('AUTHORS', 'WRITERS')} {filler}": "mit-text",
+        permission[:400]: "",
+        license_scan.NOTICES["isc-text"]: "isc-text",
+        filler: "",
+    }
+    documents = spark.createDataFrame(list(enumerate(labels)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents).collect()}
+    assert [found[i] for i in range(len(labels))] == list(labels.values())
