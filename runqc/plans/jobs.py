@@ -33,6 +33,7 @@ from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
 from runqc.operators.filters import select_runs as _select_runs
+from runqc.plans import legacy as _legacy
 from runqc.plans import loading as _loading
 from runqc.plans import reports as _reports
 from runqc.plans import saved_report as _saved_report
@@ -516,6 +517,11 @@ def load_run_folder(spark: SparkSession, root: str) -> DataFrame:
     return _folder_load(_load_wh(spark, root, "load-folder"))
 
 
+def migrate_legacy_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Move the legacy QC rows into the stored runs and metrics; outcome per legacy run and day."""
+    return _legacy.migrate_legacy_runs(_load_wh(spark, root, "legacy"))
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source file of a folder load: rows read and rows per status."""
     return _ingest.load_report(_folder_load(_load_wh(spark, root, "load-report")))
