@@ -42,6 +42,27 @@ FROM ({history})
 WHERE flowcell_part_number IS NOT NULL AND reagent_kit_part_number IS NOT NULL AND q30 IS NOT NULL
 """
 
+# Measures that the sequencer page offers.
+MEASURES = ("num_cycles", "num_samples", "q30", "yield_gb")
+
+SEQUENCER_SERIES_SQL = """
+WITH points AS (
+  SELECT c.instrument_model, q.flowcell_part_number, q.reagent_kit_part_number, q.run_id, q.day_id,
+         i.instrument_name, r.run_description, u.measure, u.value
+  FROM sequencing_qc q
+  JOIN sequencing_chemistry c USING (sequencing_chemistry_id)
+  JOIN instruments i USING (instrument_id)
+  JOIN runs r USING (run_id),
+  LATERAL (VALUES ('num_cycles', CAST(q.num_cycles AS DOUBLE)), ('num_samples', CAST(q.num_samples AS DOUBLE)),
+                  ('q30', q.q30), ('yield_gb', q.yield_gb)) u(measure, value)
+)
+SELECT *, row_number() OVER (PARTITION BY instrument_model, flowcell_part_number, reagent_kit_part_number, measure
+                             ORDER BY day_id, run_id) AS seq
+FROM points
+WHERE instrument_model IS NOT NULL AND flowcell_part_number IS NOT NULL AND reagent_kit_part_number IS NOT NULL
+  AND value IS NOT NULL AND NOT isnan(value)
+"""
+
 YIELD_HISTORY_SQL = """
 WITH wide AS (
   SELECT run_id, day_id,
@@ -126,6 +147,26 @@ def sequencer_trend(
     )
 
 
+def chemistry_run_counts_all(wh: Warehouse) -> DataFrame:
+    """Legacy run rows per instrument model and part-number pair."""
+    series = ["instrument_model", "flowcell_part_number", "reagent_kit_part_number"]
+    return _history(wh).dropna(subset=series).groupBy(*series).agg(F.count("*").alias("runs"))
+
+
+def sequencer_series(wh: Warehouse) -> DataFrame:
+    """The points of every measure's series, for all models and part-number pairs at once.
+
+    A plot of one model and measure is a selection of these rows; it can be
+    coloured by ``instrument_name`` or ``run_description``, which may be NULL.
+    ``seq`` numbers a series from 1 by day then run id, with a parallel sort.
+    """
+    series = ["instrument_model", "flowcell_part_number", "reagent_kit_part_number", "measure"]
+    names = ["run_id", "day_id", "instrument_name", "run_description"]
+    history = _history(wh).dropna(subset=series[:3]).select(*series[:3], *names, *[numeric_value(m).alias(m) for m in MEASURES])
+    points = history.unpivot([*series[:3], *names], list(MEASURES), "measure", "value").where("value IS NOT NULL")
+    return row_positions(points, ["day_id", "run_id"], series, "seq").select(*series, "seq", *names, "value")
+
+
 def yield_history(wh: Warehouse) -> DataFrame:
     """Monthly Q30 and yield per platform, legacy wide rows beside current long metrics."""
     values = metric_values(wh).where(F.col("metric_label").isin("% Q30 Reads", "Yield (Gb)"))

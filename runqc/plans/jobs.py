@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from runqc import functions as _functions
 from runqc.operators import activity as _activity
 from runqc.operators import control_rules as _control_rules
+from runqc.operators import correlations as _correlations
 from runqc.operators import density as _density
 from runqc.operators import effects as _effects
 from runqc.operators import ingest as _ingest
@@ -35,6 +36,7 @@ from runqc.operators import views as _views
 from runqc.operators.filters import select_runs as _select_runs
 from runqc.plans import legacy as _legacy
 from runqc.plans import loading as _loading
+from runqc.plans import protocol_files as _protocol_files
 from runqc.plans import reports as _reports
 from runqc.plans import saved_report as _saved_report
 from runqc.plans import warehouse_init as _init
@@ -418,6 +420,11 @@ def adjusted_metric_effects(spark: SparkSession, root: str) -> DataFrame:
     return _effects.adjusted_metric_effects(_wh(spark, root))
 
 
+def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of every pair of run metrics, and of each with sample coverage, per platform."""
+    return _correlations.metric_correlations(_wh(spark, root))
+
+
 def instrument_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Days where an instrument's metric level shifts."""
     return _quality.instrument_change_points(_wh(spark, root))
@@ -651,6 +658,13 @@ def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows long, equal boolean")
 
 
+def export_protocol_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write each protocol's chemistry table as a CSV file, and read the files back."""
+    out = scratch_path(spark, "protocol-tables")
+    _protocol_files.export_protocol_tables(_wh(spark, root), out)
+    return _protocol_files.read_protocol_tables(spark, out)
+
+
 # -- reports over all protocols ---------------------------------------------------------------
 def protocol_report_all(spark: SparkSession, root: str) -> DataFrame:
     """Totals, instrument shares and chemistry means of every protocol, written as three tables."""
@@ -663,6 +677,11 @@ def run_report_all(spark: SparkSession, root: str) -> DataFrame:
     return _reports.run_report_all(_wh(spark, root), scratch_path(spark, "run-report"))
 
 
+def sequencer_report_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every measure's series per flowcell and kit, for all sequencer models, written with the counts behind them."""
+    return _reports.sequencer_report_all(_wh(spark, root), scratch_path(spark, "sequencer-report"))
+
+
 def selection_cube(spark: SparkSession, root: str) -> DataFrame:
     """Runs, values and mean of each metric for every selection of the report pages."""
     return _selections.selection_cube(_wh(spark, root))

@@ -1,4 +1,4 @@
-"""The protocol page for every protocol, and the run page for every run, written as tables."""
+"""The protocol, run and sequencer pages for everything they can show, written as tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runqc.operators import protocols, runs as run_reports
+from runqc.operators import protocols, runs as run_reports, sequencers
 from runqc.operators.density import kde
 from runqc.operators.metrics import METRIC_PLATFORM_LOOKUP_SQL, METRIC_VALUES_SQL, metric_platform_lookup, metric_values
 from runqc.warehouse import Warehouse
@@ -74,3 +74,14 @@ def run_report_all(wh: Warehouse, out: str) -> DataFrame:
     curves = kde(values, [*cohort, "metric_label"]).drop("bandwidth")
     curves.write.parquet(f"{out}/cohort_curves.parquet")
     return wh.spark.read.parquet(f"{out}/cohort_curves.parquet")
+
+
+def sequencer_report_all(wh: Warehouse, out: str) -> DataFrame:
+    """Write the history rows per model and part-number pair, and every measure's series, under ``out``.
+
+    Returns the series as written.
+    """
+    wh = wh.pinned()
+    sequencers.chemistry_run_counts_all(wh).write.parquet(f"{out}/chemistry_run_counts.parquet")
+    sequencers.sequencer_series(wh).write.parquet(f"{out}/sequencer_series.parquet")
+    return wh.spark.read.parquet(f"{out}/sequencer_series.parquet")
