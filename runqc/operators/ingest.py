@@ -319,8 +319,10 @@ def classify_run_info(wh: Warehouse, landed: DataFrame, first_wins: bool = True)
     """Classify landed run-info rows; adds typed columns, ``status`` and ``reason``.
 
     Output keeps ``source_file``, ``line_no``, ``landed_at``, the raw text as
-    ``raw_<column>`` and the typed run columns.  With ``first_wins=False`` the
-    rows that pass every check keep a NULL status (candidates for insertion).
+    ``raw_<column>`` and the typed run columns.  ``unknown_reference`` tells
+    whether the references fail, also for rows that an earlier check decides.
+    With ``first_wins=False`` the rows that pass every check keep a NULL status
+    (candidates for insertion).
     """
     text = landed.select(
         "source_file",
@@ -363,6 +365,7 @@ def classify_run_info(wh: Warehouse, landed: DataFrame, first_wins: bool = True)
     )
     args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)
     classified = typed.withColumn("status", _status(*args)).withColumn("reason", _reason(*args))
+    classified = classified.withColumn("unknown_reference", fk_fail)
     if first_wins:
         classified = _first_wins(classified, keys)
     return classified.drop("_iid", "_cid", "_cast", "_stored")
@@ -515,10 +518,16 @@ def load_run_folder(wh: Warehouse, info: DataFrame, metrics: DataFrame, info_fil
     ``info_files`` names all info files (column source_file); by default they are
     those that ``info`` has rows of.
     """
+    return folder_result(*load_folder_rows(wh, info, metrics, info_files))
+
+
+def load_folder_rows(
+    wh: Warehouse, info: DataFrame, metrics: DataFrame, info_files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The folder load, returning its classified info rows, classified metric rows and skipped metric rows."""
     info_staged = load_run_info(wh, info)
     read, skipped = paired_metrics(info if info_files is None else info_files, metrics)
-    metrics_staged = load_run_metrics(wh, read)
-    return folder_result(info_staged, metrics_staged, skipped)
+    return info_staged, load_run_metrics(wh, read), skipped
 
 
 def folder_result(info_staged: DataFrame, metrics_staged: DataFrame, skipped: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from runqc.operators import sequencers as _sequencers
 from runqc.operators import validate as _validate
 from runqc.operators import views as _views
 from runqc.operators.filters import select_runs as _select_runs
+from runqc.plans import corrections as _corrections
 from runqc.plans import legacy as _legacy
 from runqc.plans import loading as _loading
 from runqc.plans import protocol_files as _protocol_files
@@ -42,6 +43,7 @@ from runqc.plans import saved_report as _saved_report
 from runqc.plans import warehouse_init as _init
 from runqc.schema import LOAD_CONTRACT
 from runqc.session import scratch_path
+from runqc.sources import backup as _backup
 from runqc.sources import browse as _browse
 from runqc.sources import csv as _csv
 from runqc.sources import snapshot as _snapshot
@@ -529,6 +531,15 @@ def migrate_legacy_runs(spark: SparkSession, root: str) -> DataFrame:
     return _legacy.migrate_legacy_runs(_load_wh(spark, root, "legacy"))
 
 
+def _corrected(wh: Warehouse) -> DataFrame:
+    return _corrections.apply_corrections(wh, wh.table("landed_run_info"), wh.table("landed_run_metrics"))
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed rows and let resubmitted ones correct stored values; one row per changed field."""
+    return _corrected(_load_wh(spark, root, "corrections"))
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source file of a folder load: rows read and rows per status."""
     return _ingest.load_report(_folder_load(_load_wh(spark, root, "load-report")))
@@ -658,6 +669,24 @@ def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows long, equal boolean")
 
 
+def incremental_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Back up ten tables, again after a load and after corrections, and compare each restored backup."""
+    wh = _load_wh(spark, root, "backed-up")
+    folder = scratch_path(spark, "backups")
+    rows = []
+    for change in (None, _folder_load, _corrected):
+        if change is not None:
+            change(wh)
+        number = _backup.back_up(wh, folder, SNAPSHOT_TABLES)
+        target = Warehouse(spark, scratch_path(spark, "restored"))
+        _backup.restore_backup(folder, number, target)
+        held = {r.table_name: r.stored_rows for r in _backup.backups(spark, folder).where(F.col("backup") == number).collect()}
+        for name in SNAPSHOT_TABLES:
+            restored = target.table(name)
+            rows.append((number, name, held[name], restored.count(), _snapshot.same_rows(wh.table(name), restored)))
+    return spark.createDataFrame(rows, "backup int, table_name string, stored_rows long, restored_rows long, equal boolean")
+
+
 def export_protocol_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write each protocol's chemistry table as a CSV file, and read the files back."""
     out = scratch_path(spark, "protocol-tables")

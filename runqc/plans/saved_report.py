@@ -114,6 +114,7 @@ def refresh_protocol_report(wh: Warehouse) -> DataFrame:
     """Bring the saved report up to date with the rows stored since, and return it.
 
     The result equals the report computed anew.  Without new rows nothing changes.
+    It is computed anew when a table was replaced, as corrections do.
     Instruments, chemistries and definitions of rows that are summed already must
     not have changed; loads only add to them.
     """
@@ -122,7 +123,10 @@ def refresh_protocol_report(wh: Warehouse) -> DataFrame:
     old, new, files = {}, {}, {}
     for name in FACTS:
         covered = {r.name for r in sums.where(F.col("part") == f"file of {name}").select("name").collect()}
-        files[name] = [path for path in wh.table(name).inputFiles() if path not in covered]
+        stored_files = wh.table(name).inputFiles()
+        if not covered.issubset(stored_files):
+            return save_protocol_report(wh)
+        files[name] = [path for path in stored_files if path not in covered]
         old[name], new[name] = (
             wh.spark.read.schema(TABLES[name].schema).parquet(*paths) if paths else wh.empty(name)
             for paths in (sorted(covered), files[name])
