@@ -105,3 +105,17 @@ def test_run_sql_binds_parameters(spark, small):
         p="ILLUMINA",
     ).first()["n"]
     assert got == wh.table("sequencing_run").where(F.col("platform_id") == "ILLUMINA").count()
+
+
+def test_many_small_files_share_tasks(spark, scratch):
+    for n in range(300):
+        _write(f"{scratch}/{n % 3}/R{n}-info.csv", f"run_id,num_cycles\nR{n},{n}\n")
+        _write(f"{scratch}/{n % 3}/R{n}-other.csv", "run_id\nX\n")
+    paths = csv.list_files(spark, scratch, "*-info.csv")[1:]
+    spark.sparkContext.setJobGroup("many-files", "")
+    rows = csv.scan_csv(spark, paths, root=scratch).collect()
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("many-files") for stage in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 299 and all(r.run_id == f"R{r.num_cycles}" for r in rows)
+    assert stages and max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) < 100
