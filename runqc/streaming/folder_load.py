@@ -82,35 +82,29 @@ def publish(wh: Warehouse, ledger: str) -> DataFrame:
 
 def _decide_info(wh: Warehouse, info: DataFrame) -> DataFrame:
     """First-wins among candidates whose key is not yet stored."""
-    stored = wh.table("sequencing_run").select("run_id", "day_id").distinct().withColumn("_s", F.lit(True))
-    marked = info.join(stored, ["run_id", "day_id"], "left").withColumn(
+    marked = ingest._flag_hits(info, wh.table("sequencing_run"), ["run_id", "day_id"], "_s").withColumn(
         "status",
-        F.when(F.col("status").isNull() & F.col("_s").isNotNull(), F.lit("duplicate")).otherwise(F.col("status")),
+        F.when(F.col("status").isNull() & F.col("_s"), F.lit("duplicate")).otherwise(F.col("status")),
     ).drop("_s")
     return ingest._first_wins(marked, ["run_id", "day_id"])
 
 
 def _decide_metrics(wh: Warehouse, metrics: DataFrame) -> DataFrame:
     """Parent check against the stored runs, then first-wins among candidates."""
-    runs = wh.table("sequencing_run").select("run_id", "day_id").distinct().withColumn("_p", F.lit(True))
-    stored = (
-        wh.table("sequencing_qc_metrics").select("run_id", "day_id", "metric_id").distinct()
-        .withColumn("_s", F.lit(True))
-    )
+    flagged = ingest._flag_hits(metrics, wh.table("sequencing_run"), ["run_id", "day_id"], "_p")
+    flagged = ingest._flag_hits(flagged, wh.table("sequencing_qc_metrics"), ["run_id", "day_id", "metric_id"], "_s")
     open_rows = F.col("status").isNull()
     marked = (
-        metrics.join(runs, ["run_id", "day_id"], "left")
-        .join(stored, ["run_id", "day_id", "metric_id"], "left")
-        .withColumn(
+        flagged.withColumn(
             "reason",
-            F.when(open_rows & F.col("_s").isNull() & F.col("_p").isNull(), F.lit("foreign_key")).otherwise(
+            F.when(open_rows & ~F.col("_s") & ~F.col("_p"), F.lit("foreign_key")).otherwise(
                 F.col("reason")
             ),
         )
         .withColumn(
             "status",
-            F.when(open_rows & F.col("_s").isNotNull(), F.lit("duplicate"))
-            .when(open_rows & F.col("_p").isNull(), F.lit("rejected"))
+            F.when(open_rows & F.col("_s"), F.lit("duplicate"))
+            .when(open_rows & ~F.col("_p"), F.lit("rejected"))
             .otherwise(F.col("status")),
         )
         .drop("_p", "_s")
