@@ -119,3 +119,11 @@ def test_many_small_files_share_tasks(spark, scratch):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(rows) == 299 and all(r.run_id == f"R{r.num_cycles}" for r in rows)
     assert stages and max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) < 100
+
+
+def test_a_task_takes_many_small_files(spark, scratch):
+    for n in range(2000):
+        _write(f"{scratch}/{n}.csv", "run_id,day_id\n")
+    found = csv._small_files(spark).load(scratch).select("path", "content")
+    assert found.count() == 2000
+    assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
