@@ -12,11 +12,12 @@ appends.  Rows are appended once per table per load (runs before metrics),
 and a rerun over the same landing inserts nothing: every key it could insert
 is then stored.  An interrupted load is resumed by simply running it again.
 
-Scale: the landing is joined to the stored tables' key columns only; a
-landing small enough is broadcast against the stored keys, so the stored
-fact table is scanned (two columns) but not shuffled.  First-wins is a
-grouped ``min`` joined back, which stays parallel even if one key holds a
-large share of the landing.
+Scale: the landing is parsed once, and compared with the stored tables' key
+columns only; a landing small enough is broadcast against the stored keys, so the
+stored fact table is scanned (two columns) but not shuffled.  Whether a key is
+stored and which of its rows is the first come from one partial aggregate.  Only
+keys that are stored or landed repeatedly are joined back, which stays parallel
+even if one key holds a large share of the landing.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from runqc.functions import parse_date, parse_double, parse_int
 from runqc.operators.key_filter import may_match
 from runqc.operators.validate import in_calendar, typed_columns
 from runqc.schema import LANDING_COLUMNS, PLATFORM_IDS, TABLES
+from runqc.session import checkpointed
 from runqc.warehouse import Warehouse, path_exists, broadcast_if_small
 
 RUN_TEXT = TABLES["sequencing_run"].columns
@@ -288,23 +290,62 @@ def _reason(cast_fail: Column, null_fail: Column, stored: Column, fk_fail: Colum
     )
 
 
+def _complete(keys: list[str]) -> str:
+    return " AND ".join(f"{k} IS NOT NULL" for k in keys)
+
+
+def _stored_among(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored keys that occur in ``rows``, and a few more when ``rows`` are too many to broadcast."""
+    probe = rows.select(*keys).where(_complete(keys))
+    sized = broadcast_if_small(probe)
+    stored = stored_keys.select(*keys)
+    return stored.where(may_match(probe, keys)) if sized is probe else stored.join(sized, keys, "left_semi")
+
+
 def _flag_hits(rows: DataFrame, stored_keys: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row's key occurs in ``stored_keys``.
 
-    The landing's distinct keys are semi-joined to the stored keys (the
-    landing side broadcast when its size allows), and only the hits come back.
-    Stored keys that a large landing lacks are dropped before the shuffle.
+    Stored keys that the landing lacks are dropped before they are shuffled.
     """
-    probe = rows.select(*keys).where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).distinct()
-    sized = broadcast_if_small(probe)
-    stored = stored_keys.select(*keys)
-    if sized is probe:
-        stored = stored.where(may_match(probe, keys))
-    hits = stored.join(sized, keys, "left_semi").distinct()
-    hits = hits.withColumn(flag, F.lit(True))
+    hits = _stored_among(rows, stored_keys, keys).distinct().withColumn(flag, F.lit(True))
     return rows.join(hits, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _flag_stored_and_first(rows: DataFrame, stored_keys: DataFrame, keys: list[str], passing: Column) -> DataFrame:
+    """Add ``_stored``, whether the row's key is stored, and ``_first``.
+
+    ``_first`` tells whether a passing row is the first of its key by
+    (source_file, line_no).
+    """
+    place = F.struct("source_file", "line_no")
+    landed = rows.where(passing).where(_complete(keys)).select(*keys, place.alias("_place"))
+    stored = _stored_among(rows, stored_keys, keys)
+    stored = stored.withColumn("_place", F.lit(None).cast(landed.schema["_place"].dataType))
+    found = landed.unionByName(stored).groupBy(*keys).agg(
+        F.min("_place").alias("_win"), F.count("*").alias("_n"), F.max(F.col("_place").isNull()).alias("_stored")
+    )
+    # Any other key has one landed row, which is the first.
+    contested = found.where("_stored OR _n > 1").drop("_n")
+    return rows.join(contested, keys, "left").withColumns({
+        "_stored": F.coalesce("_stored", F.lit(False)),
+        "_first": F.coalesce(place == F.col("_win"), F.lit(True)),
+    }).drop("_win")
+
+
+def _missing_keys(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``rows`` that ``stored_keys`` lacks; broadcast unless there are many."""
+    landed = rows.select(*keys).where(_complete(keys)).distinct()
+    missing = landed.join(_stored_among(rows, stored_keys, keys), keys, "left_anti")
+    return broadcast_if_small(checkpointed(missing, "missing-keys"))
+
+
+def _outcome(status: Column, first_wins: bool) -> Column:
+    """The status of a row; the first passing row per key is inserted and the others are duplicates."""
+    if not first_wins:
+        return status
+    return F.coalesce(status, F.when(F.col("_first"), F.lit("inserted")).otherwise(F.lit("duplicate")))
+
+
 def _first_wins(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Among rows still unclassified, the first per key by (source_file, line_no) is inserted."""
     open_rows = rows.where(F.col("status").isNull())
@@ -356,8 +397,7 @@ def classify_run_info(wh: Warehouse, landed: DataFrame, first_wins: bool = True)
         .withColumnRenamed("_samples", "num_samples")
     )
     null_fail = F.greatest(*[F.col(c).isNull() for c in ("run_id", "run_folder", "day_id", "platform_id")])
-    keys = ["run_id", "day_id"]
-    typed = _flag_hits(typed, wh.table("sequencing_run"), keys, "_stored")
+    typed = _stage(wh, typed, "landed-runs")
     inst = wh.dim_distinct("instruments", F.col("instrument_id").alias("_iid"))
     chem = wh.dim_distinct("sequencing_chemistry", F.col("sequencing_chemistry_id").alias("_cid"))
     typed = typed.join(inst, F.col("instrument_id") == F.col("_iid"), "left").join(
@@ -369,12 +409,13 @@ def classify_run_info(wh: Warehouse, landed: DataFrame, first_wins: bool = True)
         | ~F.col("platform_id").isin(*PLATFORM_IDS)
         | ~in_calendar(F.col("day_id"))
     )
-    args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)
-    classified = typed.withColumn("status", _status(*args)).withColumn("reason", _reason(*args))
-    classified = classified.withColumn("unknown_reference", fk_fail)
-    if first_wins:
-        classified = _first_wins(classified, keys)
-    return classified.drop("_iid", "_cid", "_cast", "_stored")
+    typed = typed.withColumn("unknown_reference", fk_fail).drop("_iid", "_cid")
+    unknown = F.col("unknown_reference")
+    passing = ~F.col("_cast") & ~null_fail & ~F.coalesce(unknown, F.lit(False))
+    typed = _flag_stored_and_first(typed, wh.table("sequencing_run"), ["run_id", "day_id"], passing)
+    args = (F.col("_cast"), null_fail, F.col("_stored"), unknown)
+    classified = typed.withColumns({"status": _outcome(_status(*args), first_wins), "reason": _reason(*args)})
+    return classified.drop("_cast", "_stored", "_first")
 
 
 def classify_run_metrics(
@@ -409,20 +450,22 @@ def classify_run_metrics(
         ).alias("_cast"),
     )
     null_fail = F.greatest(*[F.col(c).isNull() for c in ("run_id", "day_id", "metric_id")])
+    landed = _stage(wh, typed, "landed-metrics")
+    # Whether the references fail is the same for all rows of a key.
+    passing = ~F.col("_cast") & ~null_fail
     keys = ["run_id", "day_id", "metric_id"]
-    typed = _flag_hits(typed, wh.table("sequencing_qc_metrics"), keys, "_stored")
+    typed = _flag_stored_and_first(landed, wh.table("sequencing_qc_metrics"), keys, passing)
     if check_parent:
-        typed = _flag_hits(typed, wh.table("sequencing_run"), ["run_id", "day_id"], "_parent")
+        orphans = _missing_keys(landed, wh.table("sequencing_run"), ["run_id", "day_id"])
+        typed = typed.join(orphans.withColumn("_orphan", F.lit(True)), ["run_id", "day_id"], "left")
     else:
-        typed = typed.withColumn("_parent", F.lit(True))
+        typed = typed.withColumn("_orphan", F.lit(None).cast("boolean"))
     defs = wh.dim_distinct("qc_metric_definitions", F.col("metric_id").alias("_mid"))
     typed = typed.join(defs, F.col("metric_id") == F.col("_mid"), "left")
-    fk_fail = F.col("_mid").isNull() | ~F.col("_parent")
+    fk_fail = F.col("_mid").isNull() | F.coalesce("_orphan", F.lit(False))
     args = (F.col("_cast"), null_fail, F.col("_stored"), fk_fail)
-    classified = typed.withColumn("status", _status(*args)).withColumn("reason", _reason(*args))
-    if first_wins:
-        classified = _first_wins(classified, keys)
-    return classified.drop("_mid", "_cast", "_stored", "_parent")
+    classified = typed.withColumns({"status": _outcome(_status(*args), first_wins), "reason": _reason(*args)})
+    return classified.drop("_mid", "_cast", "_stored", "_first", "_orphan")
 
 
 def _stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
@@ -507,12 +550,16 @@ def paired_metrics(info: DataFrame, metrics: DataFrame) -> tuple[DataFrame, Data
     info_files = info.select(
         file_directory("source_file").alias("_dir"), file_prefix("source_file").alias("_prefix")
     ).distinct()
-    tagged = metrics.withColumn("_dir", file_directory("source_file")).withColumn(
-        "_prefix", file_prefix("source_file")
+    files = metrics.select("source_file").distinct().select(
+        F.col("source_file").alias("_file"),
+        file_directory("source_file").alias("_dir"),
+        file_prefix("source_file").alias("_prefix"),
     )
-    read = tagged.join(info_files, ["_dir", "_prefix"], "left_semi").drop("_dir", "_prefix")
-    skipped = tagged.join(info_files, ["_dir", "_prefix"], "left_anti").drop("_dir", "_prefix")
-    return read, skipped
+    # Few files lack their info file, so rows are told apart without a shuffle.
+    alone = checkpointed(files.join(info_files, ["_dir", "_prefix"], "left_anti").select("_file"), "unpaired-files")
+    sized = broadcast_if_small(alone)
+    of_file = F.col("source_file").eqNullSafe(F.col("_file"))
+    return metrics.join(sized, of_file, "left_anti"), metrics.join(sized, of_file, "left_semi")
 
 
 def load_run_folder(wh: Warehouse, info: DataFrame, metrics: DataFrame, info_files: DataFrame | None = None) -> DataFrame:
