@@ -208,32 +208,32 @@ def metric_completeness(wh: Warehouse) -> DataFrame:
     (or of all platforms) that have a value somewhere.
     """
     facts = wh.table("sequencing_qc_metrics").where(numeric_value("value_number").isNotNull())
-    with_values = facts.select("metric_id").distinct()
-    expected = broadcast_if_small(
-        wh.table("qc_metric_definitions")
-        .where((F.col("scope") == "run") & (F.col("value_type") == "number"))
-        .join(with_values, "metric_id", "left_semi")
-        .select("metric_id", F.col("platform_id").alias("_plat"))
+    definitions = wh.table("qc_metric_definitions").where((F.col("scope") == "run") & (F.col("value_type") == "number"))
+    found = definitions.join(facts.select("metric_id").distinct(), "metric_id", "left_semi")
+    expected = found.groupBy("metric_id").agg(F.collect_set("platform_id").alias("platforms"), F.count_if(F.col("platform_id").isNull()).alias("common"))
+    # A run's metrics are bits of a few numbers, so that a task keeps one short row per run.
+    metrics = sorted(expected.collect())
+    words = range(-(-len(metrics) // 63))
+    places = [(m.metric_id, i // 63, 1 << i % 63) for i, m in enumerate(metrics)]
+    numbered = F.broadcast(wh.spark.createDataFrame(places, "metric_id string, word int, bit long"))
+    present = facts.join(numbered, "metric_id").groupBy("run_id", "day_id").agg(
+        F.count("*").alias("_n"), *[F.bit_or(F.when(F.col("word") == w, F.col("bit"))).alias(f"_w{w}") for w in words]
     )
     runs = wh.table("sequencing_run").select("run_id", "day_id", "platform_id")
-    per_platform = runs.select("platform_id").distinct().join(
-        expected, F.col("_plat").isNull() | (F.col("_plat") == F.col("platform_id")), "inner"
-    ).groupBy("platform_id").agg(F.count("*").alias("expected"))
-    present = runs.join(facts.select("run_id", "day_id", "metric_id"), ["run_id", "day_id"], "inner").join(
-        expected.withColumnRenamed("metric_id", "_mid"),
-        (F.col("metric_id") == F.col("_mid"))
-        & (F.col("_plat").isNull() | (F.col("_plat") == F.col("platform_id"))),
-        "left_semi",
-    )
-    present = present.groupBy("run_id", "day_id").agg(F.count_distinct("metric_id").alias("present"))
+    reporting = []
+    for (platform,) in runs.select("platform_id").distinct().collect():
+        bits = [bit if m.common or platform in m.platforms else 0 for m, (_, _, bit) in zip(metrics, places, strict=True)]
+        reporting.append((platform, sum(map(bool, bits)), [sum(bits[63 * w:63 * w + 63]) for w in words]))
+    per_platform = F.broadcast(wh.spark.createDataFrame(reporting, "platform_id string, expected long, masks array<long>"))
+    counted = [F.coalesce(F.bit_count(F.col(f"_w{w}").bitwiseAND(F.col("masks")[w])), F.lit(0)) for w in words]
     return (
-        runs.join(broadcast_if_small(per_platform), "platform_id", "left")
+        runs.join(per_platform, "platform_id", "left")
         .join(present, ["run_id", "day_id"], "left")
         .select(
             "run_id",
             "day_id",
             F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
-            F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+            sum(counted, F.lit(0)).cast("bigint").alias("present"),
         )
         .withColumn("missing", F.col("expected") - F.col("present"))
     )
