@@ -24,6 +24,9 @@ CATEGORICAL = ("sequencing_chemistry_id", "instrument_id", "run_description")
 NUMERIC = ("num_cycles", "num_samples")
 MISSING = "(missing)"
 
+# Most training rows of one task, which keeps them in memory.
+TRAINING_ROWS_PER_TASK = 250_000
+
 
 def held_out(run_id: str = "run_id", share_in_five: int = 1) -> F.Column:
     """A fixed fifth of run ids, chosen from a hash of the id text only."""
@@ -62,6 +65,12 @@ def yield_pipeline(max_iter: int = 40, max_depth: int = 3) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, gbt])
 
 
+def _spread(rows: DataFrame, rows_per_task: int = TRAINING_ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in enough partitions; stored rows are so small that one file part holds millions."""
+    tasks = -(-rows.count() // rows_per_task)
+    return rows.repartition(tasks, "run_id", "day_id") if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def yield_prediction(wh: Warehouse) -> DataFrame:
     """Predicted yield for every stored run, trained on runs outside the held-out fifth.
 
@@ -70,7 +79,7 @@ def yield_prediction(wh: Warehouse) -> DataFrame:
     prediction.
     """
     data = checkpointed(yield_features(wh))
-    train = data.where(~F.col("held_out") & F.col("target").isNotNull())
+    train = _spread(data.where(~F.col("held_out") & F.col("target").isNotNull()))
     model = yield_pipeline().fit(train)
     fallback = train.agg(F.avg("target")).first()[0] or 0.0
     scored = model.transform(data)

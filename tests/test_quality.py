@@ -173,3 +173,10 @@ def test_clusters_separate_two_families(spark, scratch):
     merged = got.assign(after=got["day_id"] >= dt.date(2024, 7, 1))
     purity = merged.groupby("cluster")["after"].agg(lambda s: max(s.mean(), 1 - s.mean()))
     assert (purity > 0.95).all()
+
+
+def test_training_rows_are_dealt_to_enough_tasks(spark):
+    rows = spark.range(0, 1000, numPartitions=1).selectExpr("string(id) AS run_id", "DATE'2026-01-02' AS day_id")
+    spread = models._spread(rows, rows_per_task=100)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 1000
+    assert models._spread(rows).rdd.getNumPartitions() == 1
