@@ -64,6 +64,24 @@ def test_snapshot_restore_equal_with_nan_and_null(spark, scratch):
         snapshot.restore(f"{scratch}/snap", target)
 
 
+def test_tables_are_compared_without_moving_their_rows(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "a string, b string, v double")
+
+    nan, base = float("nan"), [("x", None, 1.0), ("x", None, 1.0), (None, "y", float("nan")), ("z", "z", 0.0)]
+    assert snapshot.same_rows(rows(*base), rows(("z", "z", -0.0), (None, "y", nan), *base[:2]))
+    for other in (
+        base[1:],
+        [(None, "x", 1.0), *base[1:]],
+        [("x", None, 1.0), ("z", "z", 0.0), *base[2:]],
+        [("x", "y", 1.0), ("x", None, 1.0), (None, None, nan), base[3]],
+        [*base[:3], ("z", "z", None)],
+    ):
+        assert not snapshot.same_rows(rows(*base), rows(*other))
+    plan = snapshot.fingerprint(rows(*base))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Exchange SinglePartition" in plan
+
+
 def test_snapshot_keeps_columns_that_the_table_spec_lacks(spark, scratch):
     spark.createDataFrame([("R1", "x", "y", 5)], "run_id string, run_description string, run_type string, bench int").write.parquet(f"{scratch}/src/runs.parquet")
     snapshot.snapshot(Warehouse(spark, f"{scratch}/src"), f"{scratch}/snap")
