@@ -238,12 +238,12 @@ def run_vs_cohort(
 def _cohort_values(wh: Warehouse):
     """(cohort key, label, value) of every chemistry run, and each run's own values."""
     runs = chemistry_runs(wh).select("run_id", "day_id", *COHORT_KEY).dropna(subset=COHORT_KEY)
-    values = metric_values(wh)
+    # Marked on the runs, which are far fewer than their values.
+    latest = latest_run(wh).select("run_id", "day_id", F.lit(True).alias("_latest"))
+    runs = runs.join(latest, ["run_id", "day_id"], "left")
     # Used for the counts, the ranks and the runs' own values: computed once.
-    member_values = checkpointed(runs.join(values, ["run_id", "day_id"], "inner"))
-    latest = latest_run(wh).select("run_id", "day_id")
-    own = member_values.join(latest, ["run_id", "day_id"], "left_semi")
-    return member_values, own
+    member_values = checkpointed(runs.join(metric_values(wh), ["run_id", "day_id"], "inner"))
+    return member_values.drop("_latest"), member_values.where("_latest").drop("_latest")
 
 
 def cohort_position_all_runs(wh: Warehouse) -> DataFrame:
@@ -258,9 +258,9 @@ def cohort_position_all_runs(wh: Warehouse) -> DataFrame:
     member_values, own = _cohort_values(wh)
     groups = [*COHORT_KEY, "metric_label"]
     counts = member_values.groupBy(*groups).agg(F.count("*").alias("n")).where(F.col("n") >= 2)
-    ranked = row_positions(
-        member_values.select(*groups, "value", "run_id", "day_id"), ["value", "run_id", "day_id"], groups, "_p"
-    )
+    # The hash spreads the runs of a frequent value over tasks, as their ids would with more to sort.
+    spread = member_values.select(*groups, "value", F.xxhash64("run_id", "day_id").alias("_run"))
+    ranked = row_positions(spread, ["value", "_run"], groups, "_p")
     at_or_below = ranked.groupBy(*groups, "value").agg(F.max("_p").alias("_le"))
     return (
         own.join(at_or_below, [*groups, "value"], "inner")
