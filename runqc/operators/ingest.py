@@ -33,7 +33,7 @@ from runqc.functions import parse_date, parse_double, parse_int
 from runqc.operators.key_filter import may_match
 from runqc.operators.validate import in_calendar, typed_columns
 from runqc.schema import LANDING_COLUMNS, PLATFORM_IDS, TABLES
-from runqc.session import checkpointed
+from runqc.session import PARQUET_CODEC, checkpointed
 from runqc.warehouse import Warehouse, path_exists, broadcast_if_small
 
 RUN_TEXT = TABLES["sequencing_run"].columns
@@ -471,7 +471,7 @@ def classify_run_metrics(
 def _stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
     """Write classified rows once and read them back (cuts lineage before appends)."""
     path = f"{wh.path}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=PARQUET_CODEC)
     return wh.spark.read.parquet(path)
 
 
@@ -526,7 +526,7 @@ def append_rejected(wh: Warehouse, table: str, rejected: DataFrame) -> None:
         content = [c for c in rejected.columns if c != "landed_at" and c in stored.columns]
         same = [rejected[c].eqNullSafe(stored[c]) for c in content]
         rejected = rejected.join(stored.select(content), same, "left_anti")
-    rejected.write.mode("append").parquet(path)
+    rejected.write.mode("append").parquet(path, compression=PARQUET_CODEC)
 
 
 def info_result(staged: DataFrame) -> DataFrame:

@@ -145,3 +145,11 @@ def test_a_task_takes_many_small_files(spark, scratch):
     found = csv._small_files(spark).load(scratch).select("path", "content")
     assert found.count() == 2000
     assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_appended_and_replaced_tables_are_stored_compactly(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.create("notes", spark.createDataFrame([("a", 1)], "k string, v int"))
+    created = wh.table("notes").inputFiles()
+    wh.replace("notes", wh.table("notes"))
+    assert created and all(".zstd." in path for path in created + wh.table("notes").inputFiles())
