@@ -19,11 +19,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runqc.operators.key_filter import semi_join_few
 from runqc.operators.metrics import labelled_metrics, metric_labels, metric_values
 from runqc.operators.views import protocol_runs
 from runqc.schema import TABLES
 from runqc.session import checkpointed
-from runqc.warehouse import Warehouse, broadcast_if_small
+from runqc.warehouse import Warehouse
 
 REPORT, SUMS = "protocol_report", "protocol_report_sums"
 
@@ -138,7 +139,7 @@ def refresh_protocol_report(wh: Warehouse) -> DataFrame:
         return _publish(wh, sums)
 
     def stored(name: str) -> DataFrame:
-        return old[name].where(F.col("day_id").between(first, last)).join(broadcast_if_small(touched), RUN, "left_semi")
+        return semi_join_few(old[name].where(F.col("day_id").between(first, last)), touched, RUN)
 
     def values(rows: DataFrame) -> DataFrame:
         present = labelled_metrics(wh, rows).where("value IS NOT NULL")

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from runqc.operators import ingest
-from runqc.operators.key_filter import may_match
+from runqc.operators import ingest, key_filter
+from runqc.operators.key_filter import may_match, semi_join_few
 from runqc.schema import TABLES
 from runqc.warehouse import Warehouse
 
@@ -48,3 +48,11 @@ def test_a_large_landing_is_shuffled_once_for_its_stored_and_repeated_keys(spark
     counts = {(r.status, r.reason): r["count"] for r in classified.groupBy("status", "reason").count().collect()}
     assert counts == {("inserted", None): 80, ("duplicate", None): 100, ("rejected", "foreign_key"): 20}
     assert classified._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+
+
+def test_only_rows_that_can_match_few_keys_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "broadcast_if_small", lambda df: df)
+    keys = ["run_id", "day_id"]
+    found = semi_join_few(_runs(spark, 0, 1000), _runs(spark, 990, 1010), keys)
+    assert {r.run_id for r in found.collect()} == {f"R{i}" for i in range(990, 1000)}
+    assert "is_set" in found._jdf.queryExecution().optimizedPlan().toString()
